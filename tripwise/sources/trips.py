@@ -52,12 +52,15 @@ def check_columns(
 
 
 def conform(
-    df: DataFrame, required: list[tuple[str, T.DataType]] = RAW_TRIP_COLUMNS
+    df: DataFrame,
+    required: list[tuple[str, T.DataType]] = RAW_TRIP_COLUMNS,
+    extra: list = (),
 ) -> DataFrame:
     """Select the required columns in declared order, spelling and type.
 
     Names match without regard to case. A missing column or one whose type does not widen to
-    the declared type raises ``SchemaMismatch`` before any data is read or written.
+    the declared type raises ``SchemaMismatch`` before any data is read or written. ``extra``
+    columns (such as lineage expressions) are appended after the required ones.
     """
     problems = [c for c in check_columns(df.schema, required) if not c["ok"]]
     if problems:
@@ -74,7 +77,7 @@ def conform(
         if found["found_type"] != expected.simpleString():
             col = col.cast(expected)
         cols.append(col.alias(name))
-    return df.select(*cols)
+    return df.select(*cols, *extra)
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
