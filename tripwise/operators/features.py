@@ -32,10 +32,10 @@ def with_split(df: DataFrame, seed: int = 42, test_fraction: float = 0.2,
         "split", F.when(split_bucket(columns, seed) < cut, F.lit("test")).otherwise(F.lit("train")))
 
 
-def train_test(df: DataFrame, seed: int = 42, test_fraction: float = 0.2
-               ) -> tuple[DataFrame, DataFrame]:
+def train_test(df: DataFrame, seed: int = 42, test_fraction: float = 0.2,
+               columns: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """The training and test rows of ``with_split``, without the split column."""
-    marked = with_split(df, seed, test_fraction)
+    marked = with_split(df, seed, test_fraction, columns)
     keep = df.columns
     return (marked.where(F.col("split") == "train").select(*keep),
             marked.where(F.col("split") == "test").select(*keep))

@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwise.operators import features
+from tripwise.operators import features, traffic
 from tripwise.operators.model import (
     DEFAULT_SETTINGS,
     ModelSettings,
@@ -39,6 +39,7 @@ def train_and_save(
     settings: ModelSettings = DEFAULT_SETTINGS,
     version: str = DEFAULT_MODEL_VERSION,
     seed: int = 42,
+    split_columns: list[str] | None = None,
 ) -> tuple[PipelineModel, dict]:
     """Split, fit on the training rows, save (replacing), and evaluate on the test rows.
 
@@ -47,7 +48,7 @@ def train_and_save(
     """
     spark = silver_rows.sparkSession
     ensure_checkpoint_dir(spark)
-    train, test = features.train_test(silver_rows, seed=seed)
+    train, test = features.train_test(silver_rows, seed=seed, columns=split_columns)
     model = fit_model(train, settings)
     save_model(model, path)
     save_version(spark, path, version)
@@ -175,3 +176,22 @@ def score_silver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_version(spark: SparkSession, data_dir: str, name: str = "duration") -> str:
     return load_version(spark, model_path(spark, data_dir, name), DEFAULT_MODEL_VERSION)
+
+
+def sequence_duration_model(spark: SparkSession, data_dir: str, minutes: int = 15) -> DataFrame:
+    """Duration model on pre-trip inputs plus recent traffic in the pickup zone.
+
+    Traffic features (counts and mean durations of the previous windows and of the same window
+    a week earlier) come from ``operators.traffic``; trips are split as in the default model
+    and the same boosted-tree settings are used, so the metrics compare directly with the
+    pre-trip model's. The model is saved apart from the others.
+    """
+    base = silver(spark, data_dir)
+    rows = traffic.with_traffic(base, minutes)
+    settings = ModelSettings(
+        numeric=tuple(PRETRIP_NUMERIC_FEATURES + traffic.feature_columns(minutes)))
+    path = model_path(spark, data_dir, "sequence_duration")
+    _, row = train_and_save(rows, path, settings, split_columns=base.columns)
+    cols = ["train_rows", "test_rows", "rmse", "mae", "r2"]
+    return _metrics_frame(spark, row, cols, "train_rows bigint, test_rows bigint, rmse double, "
+                                            "mae double, r2 double")
