@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,13 +12,6 @@ from pyspark.sql import functions as F
 PERCENTILE_ACCURACY = 4000
 
 
-def guarded_corr(a: str | Column, b: str | Column) -> Column:
-    """Pearson correlation that is null, not an error, when either column is constant."""
-    a = F.col(a) if isinstance(a, str) else a
-    b = F.col(b) if isinstance(b, str) else b
-    return F.try_divide(F.covar_samp(a, b), F.stddev_samp(a) * F.stddev_samp(b))
-
-
 def approx_quartiles(c: Column, accuracy: int = PERCENTILE_ACCURACY) -> Column:
     """Observed values near the 25th, 50th and 75th percentiles, as an array of three."""
     return F.percentile_approx(c, [0.25, 0.5, 0.75], accuracy)
@@ -27,40 +22,62 @@ def exact_percentile(column: str, p: float) -> Column:
     return F.expr(f"percentile_disc({float(p)!r}) WITHIN GROUP (ORDER BY `{column}`)")
 
 
-def centered_moments(df: DataFrame, columns: list[str], pairs: list[tuple[int, int]]) -> DataFrame:
-    """One row of centred cross-product sums, for correlations and variances.
+SHIFT_SAMPLE_ROWS = 1000
+
+
+def shifted_moments(df: DataFrame, columns: list[str], pairs: list[tuple[int, int]]) -> dict:
+    """Count, mean, min, max and co-moments of ``columns`` in one pass over the data.
 
-    Two passes: the first finds each column's count, mean, min and max (a handful of driver
-    scalars); the second sums (x_i - mean_i) * (x_j - mean_j) for each requested pair. Plain
-    sums run as fused generated code, several times faster than Spark's central-moment
-    aggregates, and centring by the exact mean keeps them numerically stable. The columns must
-    hold no nulls (profiles run after the null drop).
+    Each column is shifted by the mean of a small leading sample (a ``limit`` that reads only
+    the first rows it finds), then plain sums of shifted values and of their pairwise products
+    are taken in one aggregate. Plain sums run as fused generated code, far faster than Spark's
+    central-moment aggregates, and shifting by a value near the mean keeps them numerically
+    stable. Rows where a column is null are left out of that column's sums, so the inputs
+    should be complete for pairwise results (profiles run after the null drop).
 
-    The result has ``__n``, ``__const{i}`` (true when column i has a single value, so its
-    variance is exactly zero) and ``__c{i}_{j}`` for every pair.
+    Returns ``{"n": rows, "count": [...], "mean": [...], "min": [...], "max": [...],
+    "comoment": {(i, j): sum of (x_i - mean_i)(x_j - mean_j)}}``.
     """
     x = [F.col(c).cast("double") for c in columns]
-    first = df.agg(
+    sample = df.select(*[v.alias(f"x{i}") for i, v in enumerate(x)]).limit(SHIFT_SAMPLE_ROWS)
+    shift_row = sample.agg(*[F.avg(f"x{i}").alias(f"s{i}") for i in range(len(x))]).first()
+    shifts = [float(shift_row[f"s{i}"]) if shift_row[f"s{i}"] is not None else 0.0
+              for i in range(len(x))]
+    d = df.select(*[(v - F.lit(s)).alias(f"__d{i}") for i, (v, s) in enumerate(zip(x, shifts))])
+    row = d.agg(
         F.count(F.lit(1)).alias("n"),
-        *[F.avg(v).alias(f"m{i}") for i, v in enumerate(x)],
-        *[(F.min(v) == F.max(v)).alias(f"k{i}") for i, v in enumerate(x)],
+        *[agg for i in range(len(x)) for agg in (
+            F.count(f"__d{i}").alias(f"c{i}"), F.sum(f"__d{i}").alias(f"s{i}"),
+            F.min(f"__d{i}").alias(f"lo{i}"), F.max(f"__d{i}").alias(f"hi{i}"))],
+        *[F.sum(F.col(f"__d{i}") * F.col(f"__d{j}")).alias(f"p{i}_{j}") for i, j in pairs],
     ).first()
-    means = [first[f"m{i}"] if first[f"m{i}"] is not None else 0.0 for i in range(len(x))]
-    centred = df.select(*[(v - F.lit(float(m))).alias(f"__d{i}")
-                          for i, (v, m) in enumerate(zip(x, means))])
-    sums = [F.sum(F.col(f"__d{i}") * F.col(f"__d{j}")).alias(f"__c{i}_{j}") for i, j in pairs]
-    return centred.agg(*sums).select(
-        F.lit(first["n"]).cast("bigint").alias("__n"),
-        *[F.lit(bool(first[f"k{i}"]) or first["n"] < 2).alias(f"__const{i}")
-          for i in range(len(x))],
-        *[F.col(f"__c{i}_{j}") for i, j in pairs],
-    )
-
-
-def corr_from_moments(i: int, j: int) -> Column:
-    """Pearson correlation from ``centered_moments`` columns; null when either is constant."""
-    value = F.col(f"__c{i}_{j}") / F.sqrt(F.col(f"__c{i}_{i}") * F.col(f"__c{j}_{j}"))
-    return F.when(~F.col(f"__const{i}") & ~F.col(f"__const{j}"), value)
+    count = [row[f"c{i}"] for i in range(len(x))]
+    total = [row[f"s{i}"] or 0.0 for i in range(len(x))]
+    mean = [shifts[i] + total[i] / count[i] if count[i] else None for i in range(len(x))]
+    lo = [shifts[i] + row[f"lo{i}"] if row[f"lo{i}"] is not None else None
+          for i in range(len(x))]
+    hi = [shifts[i] + row[f"hi{i}"] if row[f"hi{i}"] is not None else None
+          for i in range(len(x))]
+    n = row["n"]
+    comoment = {}
+    for i, j in pairs:
+        if not n:
+            comoment[(i, j)] = None
+            continue
+        value = row[f"p{i}_{j}"] - total[i] * total[j] / n
+        comoment[(i, j)] = max(value, 0.0) if i == j else value
+    return {"n": n, "count": count, "mean": mean, "min": lo, "max": hi, "comoment": comoment,
+            "constant": [row[f"lo{i}"] == row[f"hi{i}"] for i in range(len(x))]}
+
+
+def correlation_from_moments(m: dict, i: int, j: int) -> float | None:
+    """Pearson correlation of columns i and j; None when either is constant or n < 2."""
+    if not m["n"] or m["n"] < 2 or m["constant"][i] or m["constant"][j]:
+        return None
+    if i == j:
+        return 1.0
+    denom = math.sqrt(m["comoment"][(i, i)] * m["comoment"][(j, j)])
+    return m["comoment"][(i, j)] / denom if denom > 0 else None
 
 
 def rows_from_wide(df: DataFrame, rows: list[dict[str, Column]], keep: list[str] = ()) -> DataFrame:

@@ -46,16 +46,30 @@ def fit_model(train: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> P
     """Fit encoders and trees on the training rows only.
 
     The training projection is persisted (memory, spilling to disk) while the indexer and the
-    boosting rounds scan it, and released afterwards.
+    boosting rounds scan it, and released afterwards. Every boosting round passes over it, so
+    it is first spread over at least as many partitions as the cluster runs tasks at once.
     """
     cols = [*settings.numeric, *settings.categories, settings.label]
-    rows = train.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = spread_over_cluster(train.select(*cols)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return duration_pipeline(settings).fit(rows)
     finally:
         rows.unpersist()
 
 
+def spread_over_cluster(df: DataFrame) -> DataFrame:
+    """``df`` split round-robin over the cluster's parallelism when it has fewer partitions.
+
+    Inputs stored as a few large files can arrive in fewer partitions than the cluster has
+    cores; iterative work over them would leave most executors idle. Inputs already split
+    finer are returned unchanged, with no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def predict(model: PipelineModel, df: DataFrame, column: str = "prediction") -> DataFrame:
     """``df`` with one more column: the model's prediction (encoder columns dropped)."""
     scored = model.transform(df)

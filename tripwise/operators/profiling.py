@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 from tripwise.functions.stats import (
     PERCENTILE_ACCURACY,
     approx_quartiles,
-    centered_moments,
+    correlation_from_moments,
+    shifted_moments,
     rows_from_wide,
 )
 from tripwise.schemas import (
@@ -75,31 +76,21 @@ def describe_columns(df: DataFrame, columns: list[str] | None = None) -> DataFra
     """Count, mean, sample standard deviation, min and max of each numeric column, typed.
 
     Standard deviation is null for fewer than two values. Defaults to the numeric silver
-    columns, which hold no nulls. The spread comes from centred sums of squares (see
-    ``centered_moments``), which run much faster than Spark's central-moment aggregates.
+    columns, which hold no nulls. All statistics come from one pass (see
+    ``shifted_moments``); only the resulting scalars reach the driver.
     """
     columns = columns or numeric_silver_columns()
-    x = [F.col(c).cast("double") for c in columns]
-    first = df.agg(
-        F.count(F.lit(1)).alias("n"),
-        *[agg for i, v in enumerate(x) for agg in (
-            F.count(v).alias(f"c{i}"), F.avg(v).alias(f"m{i}"),
-            F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}"))],
-    ).first()
-    spread = df.agg(*[
-        F.sum((v - F.lit(float(first[f"m{i}"] or 0.0))) ** 2).alias(f"ss{i}")
-        for i, v in enumerate(x)
-    ]).first()
+    m = shifted_moments(df, columns, [(i, i) for i in range(len(columns))])
     rows = []
     for i, c in enumerate(columns):
-        n = first[f"c{i}"]
+        n = m["count"][i]
         if n < 2:
             stddev = None
-        elif first[f"lo{i}"] == first[f"hi{i}"]:
+        elif m["constant"][i]:
             stddev = 0.0
         else:
-            stddev = math.sqrt(spread[f"ss{i}"] / (n - 1))
-        rows.append((c, n, first[f"m{i}"], stddev, first[f"lo{i}"], first[f"hi{i}"]))
+            stddev = math.sqrt(m["comoment"][(i, i)] / (n - 1))
+        rows.append((c, n, m["mean"][i], stddev, m["min"][i], m["max"][i]))
     return df.sparkSession.createDataFrame(
         rows, "column_name string, count bigint, mean double, stddev double, min double, "
               "max double")
@@ -135,21 +126,12 @@ def quantile_summary(
 def _correlations(df: DataFrame, columns: list[str], pairs: list[tuple[int, int]]) -> dict:
     """Pearson correlations for ``pairs`` of ``columns``: {(i, j): value or None}.
 
-    The statistics are aggregated in two passes over the data (see ``centered_moments``);
-    only the resulting handful of sums comes back to the driver.
+    One aggregate pass over the data (see ``shifted_moments``); only the resulting sums come
+    back to the driver.
     """
     squares = sorted({(i, i) for pair in pairs for i in pair})
-    wide = centered_moments(df, columns, sorted(set(pairs) | set(squares))).first()
-    out = {}
-    for i, j in pairs:
-        if wide[f"__const{i}"] or wide[f"__const{j}"]:
-            out[(i, j)] = None
-        elif i == j:
-            out[(i, j)] = 1.0
-        else:
-            denom = math.sqrt(wide[f"__c{i}_{i}"] * wide[f"__c{j}_{j}"])
-            out[(i, j)] = wide[f"__c{i}_{j}"] / denom
-    return out
+    m = shifted_moments(df, columns, sorted(set(pairs) | set(squares)))
+    return {(i, j): correlation_from_moments(m, i, j) for i, j in pairs}
 
 
 def correlation_matrix(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
