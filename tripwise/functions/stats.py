@@ -25,7 +25,8 @@ def exact_percentile(column: str, p: float) -> Column:
 SHIFT_SAMPLE_ROWS = 1000
 
 
-def shifted_moments(df: DataFrame, columns: list[str], pairs: list[tuple[int, int]]) -> dict:
+def shifted_moments(df: DataFrame, columns: list[str], pairs: list[tuple[int, int]],
+                    sample_from: DataFrame | None = None) -> dict:
     """Count, mean, min, max and co-moments of ``columns`` in one pass over the data.
 
     Each column is shifted by the mean of a small leading sample (a ``limit`` that reads only
@@ -36,10 +37,13 @@ def shifted_moments(df: DataFrame, columns: list[str], pairs: list[tuple[int, in
     should be complete for pairwise results (profiles run after the null drop).
 
     Returns ``{"n": rows, "count": [...], "mean": [...], "min": [...], "max": [...],
-    "comoment": {(i, j): sum of (x_i - mean_i)(x_j - mean_j)}}``.
+    "comoment": {(i, j): sum of (x_i - mean_i)(x_j - mean_j)}}``. ``sample_from`` is where the
+    shift sample is read (by default ``df``): pass the unshuffled input when ``df`` is a
+    repartitioned view, so the sample does not wait for a shuffle.
     """
     x = [F.col(c).cast("double") for c in columns]
-    sample = df.select(*[v.alias(f"x{i}") for i, v in enumerate(x)]).limit(SHIFT_SAMPLE_ROWS)
+    source = df if sample_from is None else sample_from
+    sample = source.select(*[v.alias(f"x{i}") for i, v in enumerate(x)]).limit(SHIFT_SAMPLE_ROWS)
     shift_row = sample.agg(*[F.avg(f"x{i}").alias(f"s{i}") for i in range(len(x))]).first()
     shifts = [float(shift_row[f"s{i}"]) if shift_row[f"s{i}"] is not None else 0.0
               for i in range(len(x))]

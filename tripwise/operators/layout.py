@@ -1,0 +1,23 @@
+"""Partition layout helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def spread_over_cluster(df: DataFrame) -> DataFrame:
+    """``df`` split round-robin over the cluster's parallelism when it has fewer partitions.
+
+    Inputs stored as a few large files (or files with one row group) can arrive in fewer
+    partitions than the cluster has cores, and CPU-heavy or iterative work over them would leave
+    most executors idle. Inputs already split at least that finely are returned unchanged, with
+    no shuffle, which is the normal case for large tables.
+
+    Rows are hash-partitioned on all their values: deterministic under task retries without the
+    local sort that a round-robin repartition needs, and only exact copies share a partition.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target, *[F.col(f"`{c}`") for c in df.columns])
+    return df

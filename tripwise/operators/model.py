@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwise.operators.features import feature_stages
+from tripwise.operators.layout import spread_over_cluster
 from tripwise.schemas import CATEGORY_FEATURES, LABEL, NUMERIC_FEATURES
 
 
@@ -57,19 +58,6 @@ def fit_model(train: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> P
         rows.unpersist()
 
 
-def spread_over_cluster(df: DataFrame) -> DataFrame:
-    """``df`` split round-robin over the cluster's parallelism when it has fewer partitions.
-
-    Inputs stored as a few large files can arrive in fewer partitions than the cluster has
-    cores; iterative work over them would leave most executors idle. Inputs already split
-    finer are returned unchanged, with no shuffle.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def predict(model: PipelineModel, df: DataFrame, column: str = "prediction") -> DataFrame:
     """``df`` with one more column: the model's prediction (encoder columns dropped)."""
     scored = model.transform(df)

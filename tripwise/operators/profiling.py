@@ -2,7 +2,9 @@
 
 Each profile reads its input once. Per-column statistics are computed as one wide aggregate
 (partial aggregation on every partition, one tiny final merge) and then turned into one row per
-column, so the cost does not grow with the number of columns profiled.
+column, so the cost does not grow with the number of columns profiled. These aggregates are
+CPU-heavy per row, so an input arriving in fewer partitions than the cluster has cores is
+spread first (``operators.layout``); large inputs pass through unchanged.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from tripwise.functions.stats import (
     shifted_moments,
     rows_from_wide,
 )
+from tripwise.operators.layout import spread_over_cluster
 from tripwise.schemas import (
     CORRELATION_COLUMNS,
     DISTINCT_VALUE_COLUMNS,
@@ -80,7 +83,8 @@ def describe_columns(df: DataFrame, columns: list[str] | None = None) -> DataFra
     ``shifted_moments``); only the resulting scalars reach the driver.
     """
     columns = columns or numeric_silver_columns()
-    m = shifted_moments(df, columns, [(i, i) for i in range(len(columns))])
+    m = shifted_moments(spread_over_cluster(df), columns, [(i, i) for i in range(len(columns))],
+                        sample_from=df)
     rows = []
     for i, c in enumerate(columns):
         n = m["count"][i]
@@ -111,7 +115,7 @@ def quantile_summary(
             F.count(x).alias(f"__c{i}"), F.min(x).alias(f"__lo{i}"),
             approx_quartiles(x, accuracy).alias(f"__q{i}"), F.max(x).alias(f"__hi{i}"),
         ]
-    wide = df.agg(*aggs)
+    wide = spread_over_cluster(df).agg(*aggs)
     rows = [
         {
             "column_name": F.lit(c), "count": F.col(f"__c{i}"), "min": F.col(f"__lo{i}"),
@@ -130,7 +134,8 @@ def _correlations(df: DataFrame, columns: list[str], pairs: list[tuple[int, int]
     back to the driver.
     """
     squares = sorted({(i, i) for pair in pairs for i in pair})
-    m = shifted_moments(df, columns, sorted(set(pairs) | set(squares)))
+    m = shifted_moments(spread_over_cluster(df), columns, sorted(set(pairs) | set(squares)),
+                        sample_from=df)
     return {(i, j): correlation_from_moments(m, i, j) for i, j in pairs}
 
 
@@ -192,7 +197,7 @@ def median_duration_by_category(
                 "value_order"),
             F.col(label).cast("double").alias("y"),
         ))
-    long = df.select(F.inline(F.array(*entries)))
+    long = spread_over_cluster(df).select(F.inline(F.array(*entries)))
     return long.groupBy("dimension", "value", "value_order").agg(
         F.count(F.lit(1)).alias("trips"),
         F.percentile_approx("y", 0.5, accuracy).alias("median_trip_duration"),
