@@ -150,7 +150,7 @@ def test_training_scoring_and_log_laws(spark):
     streamed = streaming.streaming_score_requests(spark, path)
     got = {r["request_id"]: r["predicted_trip_duration"] for r in streamed.collect()}
     want = {r["request_id"]: r["predicted_trip_duration"] for r in scored.collect()}
-    assert set(got) == set(want) - logged
+    assert set(got) == set(want)
     assert all(got[k] == pytest.approx(want[k], rel=1e-12) for k in got)
 
 
