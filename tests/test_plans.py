@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from conftest import data_dir
 from tripwise.plans import profiles, quality, trip_reports
-from tripwise.plans.inputs import silver
+from tripwise.operators.cleaning import clean_trips
+from tripwise.plans.inputs import trips
 
 
 def plan_of(df) -> str:
@@ -18,7 +19,7 @@ def plan_of(df) -> str:
 
 
 def test_cleaning_is_one_stage_with_pushed_range_filters(spark):
-    plan = plan_of(silver(spark, data_dir("sf0.01")))
+    plan = plan_of(clean_trips(trips(spark, data_dir("sf0.01"))))
     assert "Exchange" not in plan
     assert "EvalPython" not in plan
     for pushed in ("GreaterThan(passenger_count,0)", "LessThan(trip_distance,200.0)",
@@ -44,3 +45,10 @@ def test_no_python_evaluation_in_profiles(spark):
                 profiles.null_profile, quality.filter_stage_summary):
         plan = plan_of(job(spark, data_dir("sf0.01")))
         assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_reports_read_only_their_columns_from_stored_trips(spark):
+    plan = plan_of(trip_reports.avg_duration_by_hour(spark, data_dir("sf0.01")))
+    schema = plan.split("ReadSchema: ", 1)[1].split(">", 1)[0]
+    assert schema == "struct<RatecodeID:bigint,trip_duration:double,pickuphour:int"
+    assert "Not(EqualTo(RatecodeID,99))" in plan

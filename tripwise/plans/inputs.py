@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripwise.operators.cleaning import clean_trips, profiled_trips
+from tripwise.functions.trip import DEFAULT_RULES
+from tripwise.operators.cleaning import profiled_trips
+from tripwise.sources.sinks import read_back, write_parquet
 from tripwise.sources.trips import read_parquet, read_trips, table_path
+from tripwise.workspace import input_fingerprint, output_path, path_exists
 
 TRIPS = "trip_records"
 REQUESTS = "trip_requests"
@@ -22,19 +25,32 @@ def trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_trips(spark, table_path(data_dir, TRIPS))
 
 
+def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips passing every cleaning rule but the rate-code rule, stored once per input version.
+
+    The completeness rule reads every column, so deriving cleaned trips inside each report
+    would make even a two-column report scan the whole raw table. Instead the cleaned trips are
+    written once under the workspace, keyed by a fingerprint of the input files, and every
+    later report reads only the columns it needs from that table.
+    """
+    source = table_path(data_dir, TRIPS)
+    path = output_path(spark, data_dir, f"cleaned/{input_fingerprint(spark, source)}")
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        write_parquet(profiled_trips(trips(spark, data_dir)), path)
+    return read_back(spark, path)
+
+
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver trips computed from the raw table.
+    """Silver trips: the stored cleaned trips without the unknown rate code.
 
-    Cleaning is a narrow filter and projection, so reports recompute it inside their own scan
-    (with the range rules pushed into the Parquet reader) rather than reading a stored copy
-    that could be stale.
+    The rate-code rule is a filter on a stored column, so it reaches the Parquet scan.
     """
-    return clean_trips(trips(spark, data_dir))
+    return cleaned(spark, data_dir).where(DEFAULT_RULES.rate_code())
 
 
 def profiled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips passing every cleaning rule but the rate-code rule."""
-    return profiled_trips(trips(spark, data_dir))
+    return cleaned(spark, data_dir)
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,6 +90,22 @@ def list_data_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(names)
 
 
+def input_fingerprint(spark: SparkSession, path: str) -> str:
+    """Short digest of the files under ``path`` (names, sizes, modification times).
+
+    Read from file-system metadata only; it changes whenever an input file is added, removed
+    or rewritten, so tables derived from the input can be reused exactly while it is unchanged.
+    """
+    fs, hpath = _fs(spark, path)
+    entries = []
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        status = files.next()
+        entries.append(f"{status.getPath().toString()}|{status.getLen()}|"
+                       f"{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(entries)).encode("utf-8")).hexdigest()[:16]
+
+
 def list_subfolders(spark: SparkSession, path: str) -> list[str]:
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
