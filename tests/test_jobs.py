@@ -9,7 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripwise.operators import features
-from tripwise.operators.model import ModelSettings, fit_model, predict, regression_metrics
+from tripwise.operators.model import (
+    ModelSettings,
+    fit_model,
+    predict,
+    regression_metrics,
+    score_record,
+)
 from tripwise.plans import ingest, modelling, scoring
 from tripwise.plans.inputs import silver, trips
 from tripwise.sources.prediction_log import PredictionLog
@@ -122,6 +128,16 @@ def test_small_model_learns_and_metrics_agree(spark):
     assert m["rmse"] == pytest.approx((e ** 2).mean() ** 0.5, rel=1e-9)
     assert m["mae"] <= m["rmse"]
     assert m["r2"] > 0.5
+    record = dict(zip(["trip_distance", "fare_amount", "tip_amount", "tolls_amount",
+                       "total_amount", "Airport_fee", "RatecodeID", "pickuphour", "dayof_week"],
+                      [1.6, 12.0, 3.0, 0.0, 48.0, 0.0, 1, 0, 4]))
+    one = score_record(spark, model, record)
+    batch = predict(model, spark.createDataFrame([tuple(record.values())], list(record))).first()
+    assert one == batch["prediction"]
+    with pytest.raises(ValueError):
+        score_record(spark, model, {**record, "pickuphour": None})
+    with pytest.raises(ValueError):
+        score_record(spark, model, {**record, "RatecodeID": 1.5})
 
 
 def test_training_scoring_and_log_laws(spark):

@@ -9,6 +9,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripwise.operators.features import feature_stages
 from tripwise.operators.layout import spread_over_cluster
@@ -64,6 +65,30 @@ def predict(model: PipelineModel, df: DataFrame, column: str = "prediction") ->
     return scored.select(*df.columns, F.col("prediction").alias(column))
 
 
+REQUEST_SCHEMA = T.StructType(
+    [T.StructField(c, T.DoubleType(), False) for c in NUMERIC_FEATURES]
+    + [T.StructField(c, T.IntegerType(), False) for c in CATEGORY_FEATURES])
+
+
+def score_record(spark: SparkSession, model: PipelineModel, record: dict) -> float:
+    """Predicted duration for one request given as a dict of the nine model inputs.
+
+    The record is typed by an explicit schema (six doubles, three integers), so a missing or
+    mistyped field fails before scoring instead of being re-inferred. For many requests, score
+    a DataFrame with ``predict`` instead: this call runs one small Spark job per record.
+    """
+    missing = [c for c in REQUEST_SCHEMA.names if record.get(c) is None]
+    if missing:
+        raise ValueError(f"missing request fields: {', '.join(missing)}")
+    row = tuple(float(record[c]) if c in NUMERIC_FEATURES else int(record[c])
+                for c in REQUEST_SCHEMA.names)
+    if any(c in CATEGORY_FEATURES and float(record[c]) != int(record[c])
+           for c in REQUEST_SCHEMA.names):
+        raise ValueError("RatecodeID, pickuphour and dayof_week must be whole numbers")
+    df = spark.createDataFrame([row], REQUEST_SCHEMA)
+    return float(model.transform(df).select("prediction").first()[0])
+
+
 def regression_metrics(scored: DataFrame, label: str = LABEL,
                        prediction: str = "prediction") -> DataFrame:
     """One row: rows, rmse, mae and r2 of ``prediction`` against ``label``, in one pass."""
