@@ -181,3 +181,35 @@ def test_log_append_is_once_per_batch(spark, scratch_dir):
     assert log.append(batch, "x") is True
     assert log.append(batch, "x") is False
     assert log.read().count() == before + 2
+
+
+def test_zone_traffic_matches_brute_force(spark):
+    path = data_dir(SMALL)
+    got = modelling.zone_traffic_features(spark, path).toPandas()
+    base = silver(spark, path).select("PULocationID", "tpep_pickup_datetime",
+                                      "trip_duration").toPandas()
+    base["start"] = base.tpep_pickup_datetime.dt.floor("15min")
+    per = base.groupby(["PULocationID", "start"]).trip_duration.agg(["count", "mean"])
+    assert len(got) == len(per)
+    lookup = per.to_dict("index")
+    for r in got.itertuples():
+        key = (r.PULocationID, r.window_start)
+        assert lookup[key]["count"] == r.trips
+        assert lookup[key]["mean"] == pytest.approx(r.mean_duration)
+        for name, back in (("1", 1), ("2", 2), ("4", 4), ("week", 672)):
+            earlier = lookup.get((r.PULocationID, r.window_start - pd.Timedelta(minutes=15 * back)))
+            want = earlier["count"] if earlier else None
+            value = getattr(r, f"trips_lag_{name}")
+            assert (pd.isna(value) and want is None) or value == want
+
+
+def test_zone_traffic_window_start_ignores_session_zone(spark):
+    path = data_dir(SMALL)
+    utc = modelling.zone_traffic_features(spark, path).select("window_start").collect()
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        other = modelling.zone_traffic_features(spark, path).select("window_start").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert sorted(r[0] for r in utc) == sorted(r[0] for r in other)

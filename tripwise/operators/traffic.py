@@ -72,3 +72,18 @@ def with_traffic(silver: DataFrame, minutes: int = 15, zone: str = "PULocationID
     out = joined.fillna(fills)
     return out.select(*silver.columns, *[F.col(c).cast("double").alias(c)
                                          for c in feature_columns(minutes)])
+
+
+def zone_traffic(silver: DataFrame, minutes: int = 15, zone: str = "PULocationID") -> DataFrame:
+    """Per zone and pickup window with trips: count, mean duration and the lagged features.
+
+    ``window_start`` is the window's first instant (wall clock, no zone). Lags with no earlier
+    traffic are null here; the model fills them when it assembles features.
+    """
+    per_window = silver.groupBy(zone, window_index(minutes).alias("window")).agg(
+        F.count(F.lit(1)).alias("trips"), F.avg(LABEL).alias("mean_duration"))
+    joined = per_window.join(traffic_features(silver, minutes, zone), [zone, "window"], "left")
+    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+    start = F.timestamp_add("SECOND", F.col("window") * F.lit(minutes * 60), epoch)
+    return joined.select(zone, start.alias("window_start"), "trips", "mean_duration",
+                         *feature_columns(minutes))

@@ -34,7 +34,10 @@ def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     later report reads only the columns it needs from that table.
     """
     source = table_path(data_dir, TRIPS)
-    path = output_path(spark, data_dir, f"cleaned/{input_fingerprint(spark, source)}")
+    # Zone-aware input timestamps become wall-clock values in the session zone, so the zone
+    # is part of the key.
+    zone = spark.conf.get("spark.sql.session.timeZone").replace("/", "_")
+    path = output_path(spark, data_dir, f"cleaned/{input_fingerprint(spark, source)}-{zone}")
     if not path_exists(spark, f"{path}/_SUCCESS"):
         write_parquet(profiled_trips(trips(spark, data_dir)), path)
     return read_back(spark, path)

@@ -195,3 +195,8 @@ def sequence_duration_model(spark: SparkSession, data_dir: str, minutes: int = 1
     cols = ["train_rows", "test_rows", "rmse", "mae", "r2"]
     return _metrics_frame(spark, row, cols, "train_rows bigint, test_rows bigint, rmse double, "
                                             "mae double, r2 double")
+
+
+def zone_traffic_features(spark: SparkSession, data_dir: str, minutes: int = 15) -> DataFrame:
+    """Per pickup zone and 15-minute window: trips, mean duration and recent-traffic lags."""
+    return traffic.zone_traffic(silver(spark, data_dir), minutes)
