@@ -19,6 +19,7 @@ from tripwise.schemas import RAW_TRIP_NAMES, RAW_TRIP_SCHEMA
 from tripwise.sources.trips import SchemaMismatch, conform
 
 NAN = float("nan")
+# A plausible trip made up for the test; each case changes a few of its fields.
 BASE = {
     "VendorID": 2, "tpep_pickup_datetime": dt.datetime(2025, 1, 8, 10, 0, 0),
     "tpep_dropoff_datetime": dt.datetime(2025, 1, 8, 10, 12, 0), "passenger_count": 1,

@@ -48,6 +48,7 @@ def _req(rid, *fields, at=T0):
     return (rid, at, *fields)
 
 
+# Request field texts here, clean and deliberately malformed, are made up for the test.
 GOOD = ["1.5", "12.0", "3", "0", "18", "0", "1", "8", "3"]
 
 

@@ -1,8 +1,9 @@
 """Where jobs keep the tables and models they write, and small file-system helpers.
 
 Jobs write under the shared folder the cluster names in ``spark.checkpoint.dir`` (never a
-machine-local temporary folder), in a sub-folder per Spark application so concurrent runs do not
-overwrite each other. A caller can instead pass explicit paths to every job.
+machine-local temporary folder), or under the warehouse folder when no checkpoint folder is
+named, in a sub-folder per Spark application so concurrent runs do not overwrite each other.
+A caller can instead pass explicit paths to every job.
 """
 
 from __future__ import annotations
@@ -29,28 +30,33 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return value or None
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
+def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
     """Register the configured checkpoint folder with the SparkContext and return it.
 
     ``DataFrame.checkpoint()`` and MLlib's tree checkpointing use it to cut long lineages.
+    Returns None, registering nothing, when the session names no checkpoint folder.
     """
     folder = checkpoint_dir(spark)
-    if not folder:
-        raise WorkspaceNotConfigured(
-            f"set {CHECKPOINT_KEY} (a folder shared by all executors) or {WORKSPACE_KEY}")
-    if spark.sparkContext.getCheckpointDir() is None:
+    if folder and spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     return folder
 
 
 def workspace(spark: SparkSession) -> str:
-    """Root folder for tables and models written by this application's jobs."""
+    """Root folder for tables and models written by this application's jobs.
+
+    In order: ``spark.tripwise.workspace``; else the shared checkpoint folder; else the
+    session's warehouse folder. A sub-folder per application keeps concurrent runs apart.
+    """
     explicit = spark.conf.get(WORKSPACE_KEY, None)
     if explicit:
         return explicit.rstrip("/")
-    root = ensure_checkpoint_dir(spark).rstrip("/")
+    root = ensure_checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir", None)
+    if not root:
+        raise WorkspaceNotConfigured(
+            f"set {WORKSPACE_KEY}, {CHECKPOINT_KEY} or spark.sql.warehouse.dir")
     app = re.sub(r"[^A-Za-z0-9_.-]", "_", spark.sparkContext.applicationId)
-    return f"{root}/tripwise/{app}"
+    return f"{root.rstrip('/')}/tripwise/{app}"
 
 
 def dataset_key(data_dir: str) -> str:
