@@ -168,6 +168,7 @@ def test_training_scoring_and_log_laws(spark):
     want = {r["request_id"]: r["predicted_trip_duration"] for r in scored.collect()}
     assert set(got) == set(want)
     assert all(got[k] == pytest.approx(want[k], rel=1e-12) for k in got)
+    assert streaming.streaming_score_requests(spark, path).count() == len(got)
 
 
 def test_log_append_is_once_per_batch(spark, scratch_dir):
