@@ -97,3 +97,17 @@ def test_first_valid_row_per_id(spark):
     by_id = {r["request_id"]: r for r in out}
     assert sorted(by_id) == [7, 8]
     assert by_id[7]["received_at"] == later
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_latency_summary_matches_duckdb(spark, folder):
+    path = data_dir(folder)
+    got = prediction_log.request_latency_summary(spark, path)
+    for r in got.collect():
+        if r["logged_requests"]:
+            assert r["p50_delay_seconds"] <= r["p90_delay_seconds"]
+    got_cols, got_rows = rows_of_spark(got.select("day", "requests", "logged_requests",
+                                                  "mean_delay_seconds"))
+    want_cols, want = rows_of_duck(duck(path), requests_sql.REQUEST_LATENCY_MEAN_SQL)
+    assert got_cols == want_cols
+    assert_same_rows(got_rows, want, rel=1e-9)

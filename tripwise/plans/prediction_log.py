@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripwise.operators import prediction_log as ops
-from tripwise.plans.inputs import prediction_log
+from tripwise.plans.inputs import prediction_log, requests
 from tripwise.plans.requests import first_valid
 
 
@@ -27,3 +27,8 @@ def prediction_daily_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def prediction_request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per arrival day, the share of valid requests that have a logged prediction."""
     return ops.request_coverage(first_valid(spark, data_dir), prediction_log(spark, data_dir))
+
+
+def request_latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of first arrival, how many requests were logged and how long that took."""
+    return ops.scoring_latency(requests(spark, data_dir), prediction_log(spark, data_dir))

@@ -97,3 +97,16 @@ SELECT CAST(f.received_at AT TIME ZONE 'UTC' AS DATE) AS day,
 FROM first_valid f LEFT JOIN logged l ON f.request_id = l.request_id
 GROUP BY 1
 """
+
+# Requests, logged requests and mean delay (seconds) per UTC day of first arrival.
+REQUEST_LATENCY_MEAN_SQL = """
+WITH arrived AS (SELECT request_id, min(received_at) AS arrived FROM trip_requests
+                 GROUP BY request_id),
+logged AS (SELECT request_id, min(created_at) AS logged FROM eta_predictions
+           WHERE request_id IS NOT NULL GROUP BY request_id)
+SELECT CAST(a.arrived AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS requests,
+       count(l.logged) AS logged_requests,
+       avg(epoch_us(l.logged) - epoch_us(a.arrived)) / 1e6 AS mean_delay_seconds
+FROM arrived a LEFT JOIN logged l ON a.request_id = l.request_id
+GROUP BY 1
+"""
