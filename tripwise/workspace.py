@@ -61,8 +61,9 @@ def workspace(spark: SparkSession) -> str:
 
 def dataset_key(data_dir: str) -> str:
     """Short stable name for a folder of input tables, used to separate their outputs."""
-    tail = re.sub(r"[^A-Za-z0-9_.-]", "_", data_dir.rstrip("/").split("/")[-1])[-40:]
-    digest = hashlib.sha1(data_dir.encode("utf-8")).hexdigest()[:10]
+    folder = data_dir.rstrip("/")
+    tail = re.sub(r"[^A-Za-z0-9_.-]", "_", folder.split("/")[-1])[-40:]
+    digest = hashlib.sha1(folder.encode("utf-8")).hexdigest()[:10]
     return f"{tail}-{digest}"
 
 
