@@ -32,14 +32,16 @@ MODULES = [trip_reports, profiles, quality, ingest, requests, prediction_log, mo
 
 
 def available_jobs() -> dict:
-    """Public functions of the job modules whose first two parameters are (spark, data_dir)."""
+    """Public functions of the job modules taking (spark, data_dir) and returning a DataFrame."""
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "data_dir"]:
+            signature = inspect.signature(fn)
+            returns = signature.return_annotation
+            returns = returns if isinstance(returns, str) else getattr(returns, "__name__", "")
+            if list(signature.parameters)[:2] == ["spark", "data_dir"] and returns == "DataFrame":
                 found[name] = fn
     return found
 
@@ -53,7 +55,9 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     jobs = available_jobs()
     if args.job == "list":
-        print("\n".join(sorted(jobs)))
+        for name in sorted(jobs):
+            doc = (jobs[name].__doc__ or "").strip().splitlines()
+            print(f"{name:32s} {doc[0] if doc else ''}")
         return 0
     if args.job not in jobs or not args.data_dir:
         parser.error(f"unknown job or missing data folder; jobs: {', '.join(sorted(jobs))}")
