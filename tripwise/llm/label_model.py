@@ -1,9 +1,9 @@
 """A generative label model over the votes of weak labelers, and a linear classifier.
 
 Every labeler votes yes, no or abstains. Expectation-maximisation estimates how often each votes
-so for either true label, without seeing labels. Labelers that agree more than the true label
-explains count less: each weighs one over one plus its correlations with the others within a
-class. The functions work on a table of distinct vote patterns with their counts, which is small
+so for either true label, without needing labels. Labelers that say nearly the same within a class count less: each weighs one over
+one plus its correlations above ``SAME`` with the others. A yes never speaks against the label,
+nor a no for it, and abstaining says nothing. The functions work on a table of distinct vote patterns with their counts, which is small
 and of a size that the number of labelers bounds.
 """
 
@@ -14,6 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 
 ABSTAIN, YES, NO = 0, 1, 2
+SAME = 0.5
 
 
 @dataclass(frozen=True)
@@ -32,8 +33,10 @@ def sigmoid(x):
 
 
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, rounds: int = 60,
-                    smoothing: float = 1.0, prior: float | None = None) -> LabelModel:
-    """Fit on vote patterns (one row each) seen ``counts`` times; starts from the majority vote.
+                    smoothing: float = 1.0, start: np.ndarray | None = None) -> LabelModel:
+    """Fit on vote patterns (one row each) seen ``counts`` times.
+
+    Starts from the probabilities of yes in ``start``, or else from the majority vote.
 
     Without patterns every vote weighs nothing and yes and no are equally likely.
     """
@@ -41,8 +44,8 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, rounds: int = 60,
     if not len(votes):
         return LabelModel(0.0, np.zeros((labelers, 3)))
     seen = np.stack([votes == v for v in (ABSTAIN, YES, NO)], axis=2).astype(float)
-    balance = seen[:, :, YES].sum(axis=1) - seen[:, :, NO].sum(axis=1)
-    p = sigmoid(2.0 * balance + (0.0 if prior is None else np.log(prior / (1 - prior))))
+    p = start if start is not None else sigmoid(
+        2.0 * (seen[:, :, YES].sum(axis=1) - seen[:, :, NO].sum(axis=1)))
     trust = np.ones(labelers)
     for step in range(rounds):
         classes = [counts * (1 - p), counts * p]
@@ -51,8 +54,11 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, rounds: int = 60,
         if step == rounds // 2:
             trust = 1.0 / (1.0 + _shared(seen, classes, rates))
         share = (classes[1].sum() + smoothing) / (counts.sum() + 2 * smoothing)
-        model = LabelModel(float(np.log(share / (1 - share))),
-                           (np.log(rates[1]) - np.log(rates[0])) * trust[:, None])
+        weights = (np.log(rates[1]) - np.log(rates[0])) * trust[:, None]
+        weights[:, YES] = np.maximum(weights[:, YES], 0.0)
+        weights[:, NO] = np.minimum(weights[:, NO], 0.0)
+        weights[:, ABSTAIN] = 0.0
+        model = LabelModel(float(np.log(share / (1 - share))), weights)
         p = sigmoid(model.log_odds(votes))
     return model
 
@@ -67,7 +73,7 @@ def _shared(seen: np.ndarray, classes: list, rates: list) -> np.ndarray:
         sd = np.sqrt(np.maximum(np.diag(cov), 1e-6))
         total = np.maximum(total, cov / np.outer(sd, sd))
     np.fill_diagonal(total, 0.0)
-    return np.clip(total, 0.0, 1.0).sum(axis=1)
+    return np.where(total > SAME, np.minimum(total, 1.0), 0.0).sum(axis=1)
 
 
 def fit_linear(features: np.ndarray, target: np.ndarray, counts: np.ndarray,

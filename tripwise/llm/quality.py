@@ -34,18 +34,20 @@ STATS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with the columns of ``STATS``.
 
-    Words in repeated windows: windows of five words are hashed and sorted with their places;
-    those equal to a neighbour are repeated, and each covers its words up to the next one.
+    Words in repeated windows: windows of five words are hashed. Where a hash occurs twice, they
+    are sorted with their places; those equal to a neighbour are repeated, and each covers its
+    words up to the next one.
     """
     t = text_of(text)
     lines = F.filter(F.split(t, "\n", -1), lambda x: x.rlike("[^ \\x09-\\x0D]"))
     out = docs.withColumn("_w", words_of(t)).withColumn("n_words", F.size("_w").cast("long"))
     out = out.withColumn("_l", lines)
-    out = out.withColumn("_h", F.transform("_w", lambda w: F.xxhash64(w)))
-    out = out.withColumn("_s", F.when(F.col("n_words") > WINDOW, F.array_sort(F.transform(
-        F.sequence(F.lit(0), F.col("n_words").cast("int") - WINDOW), lambda i: F.struct(
-            F.xxhash64(*[F.get("_h", i + j) for j in range(WINDOW)]).alias("h"),
-            i.alias("i"))))))
+    out = out.withColumn("_h", F.when(F.col("n_words") > WINDOW, F.transform(
+        F.sequence(F.lit(0), F.col("n_words").cast("int") - WINDOW),
+        lambda i: F.xxhash64(*[F.get("_w", i + j) for j in range(WINDOW)]))))
+    out = out.withColumn("_s", F.when(
+        F.size(F.array_distinct("_h")) < F.size("_h"),
+        F.array_sort(F.transform("_h", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
     at = F.col("_s")
     repeated = F.filter(at, lambda x, k: (x["h"] == F.get(at, k - 1)["h"])
                         | (x["h"] == F.get(at, k + 1)["h"]))
@@ -68,24 +70,22 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
         "_w", "_l", "_h", "_s", "_r")
 
 
-def _vote(good: Column, bad: Column) -> Column:
-    return F.when(bad, NO).when(good, YES).otherwise(ABSTAIN)
-
-
 def rule_votes() -> dict[str, Column]:
-    """The rules; each tells good from bad texts by one property and abstains in between."""
+    """The rules. Each votes bad on one plain fault and else abstains; function words, as they
+    stand in running text, also speak for a text."""
     words, chars = F.col("n_words"), F.greatest(F.col("word_chars"), F.lit(1))
+
+    def fault(test: Column) -> Column:
+        return F.when(test, NO).otherwise(ABSTAIN)
+
     return {
-        "symbols": _vote(F.col("n_symbols") * 100 <= chars, F.col("n_symbols") * 20 > chars),
-        "capitals": _vote(F.col("n_capitals") * 10 <= chars, F.col("n_capitals") * 3 > chars),
-        "marks": _vote(F.col("n_marks") * 100 <= words, F.col("n_marks") * 10 > words),
-        "function_words": _vote(F.col("n_function_words") >= 3,
-                                (F.col("n_function_words") == 0) & (words >= 30)),
-        "repeated": _vote(F.col("n_repeat_words") * 50 <= words,
-                          F.col("n_repeat_words") * 10 > words),
-        "word_length": _vote(F.col("word_chars").between(words * 3, words * 9),
-                             (F.col("word_chars") < words * 2)
-                             | (F.col("word_chars") > words * 14)),
+        "symbols": fault(F.col("n_symbols") * 20 > chars),
+        "capitals": fault(F.col("n_capitals") * 3 > chars),
+        "marks": fault(F.col("n_marks") * 10 > words),
+        "function_words": F.when(F.col("n_function_words") >= 3, YES).otherwise(
+            fault((F.col("n_function_words") == 0) & (words >= 30))),
+        "repeated": fault(F.col("n_repeat_words") * 10 > words),
+        "word_length": fault(~F.col("word_chars").between(words * 2, words * 14)),
     }
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripwise.llm import (byte_pair, html_text, licenses, metric_search, mixing, personal_data,
                           quality, toxicity)
+from tripwise.llm.storage import stored
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -67,7 +68,7 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics of every document, whether it fails the base rules, and the verdict."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    stats = quality.text_statistics(docs).drop("text")
+    stats = stored(quality.text_statistics(docs).drop("text"), "text-statistics")
     good = quality.quality_probability(quality.fit_quality(stats))
     return stats.select("doc_id", *quality.STATS[:5], quality.base_failed().alias("base_failed"),
                         (~quality.base_failed() & (good >= 0.5)).alias("kept"),

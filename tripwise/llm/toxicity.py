@@ -1,9 +1,9 @@
 """Toxicity scores from weak supervision.
 
 Labelled texts give a lexicon: beginnings of words that stand in many more toxic texts than
-others. Each entry is a voter, and so are patterns over the whole text. A label model estimates
-how reliable the voters are and which say the same thing, and a linear classifier is trained on
-its posterior labels. Scores use the text only.
+others. Each entry is a voter, and so are patterns over the whole text and the given label. A label
+model estimates how reliable the voters are and which say the same thing, and a linear classifier
+of what the text votes is trained on its posterior labels. Scores use the text only.
 
 The voters and the classifier are fitted on a bounded sample of labelled texts (``TRAIN_ROWS``);
 every text is scored. Null and empty texts get the score of a text without any hit. Without
@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripwise.llm.label_model import ABSTAIN, YES, fit_label_model, fit_linear, sigmoid
+from tripwise.llm.label_model import ABSTAIN, NO, YES, fit_label_model, fit_linear, sigmoid
 
 TRAIN_ROWS = 20_000
 LEXICON = 256
@@ -121,27 +121,29 @@ def fit_toxicity(labelled: DataFrame, rows: int = TRAIN_ROWS) -> ToxicityModel |
     entries = mine_lexicon(train, sizes[1], sizes[0])
     if not entries:
         return None
-    votes, counts = _vote_patterns(train, entries)
-    ballots = np.where(votes == 1, YES, ABSTAIN)
-    label_model = fit_label_model(ballots, counts, prior=sizes[1] / sum(sizes.values()))
-    posterior = sigmoid(label_model.log_odds(ballots))
+    votes, given, counts = _vote_patterns(train, entries)
+    ballots = np.column_stack([np.where(votes == 1, YES, ABSTAIN), np.where(given, YES, NO)])
+    label_model = fit_label_model(ballots, counts, start=np.where(given, 0.95, 0.05))
     return ToxicityModel(entries, tuple(float(x) for x in fit_linear(
-        votes.astype(float), posterior, counts, ridge=0.1)))
+        votes.astype(float), sigmoid(label_model.log_odds(ballots)), counts, ridge=0.3)))
 
 
-def _vote_patterns(train: DataFrame, entries: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct votes of all voters over the bounded training rows, with their counts."""
+def _vote_patterns(train: DataFrame, entries: tuple[str, ...]) -> tuple[np.ndarray, ...]:
+    """Distinct votes over the bounded training rows, with the given labels and their counts."""
 
     def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         find = _Hits(entries)
         for batch in batches:
             hits, words = find(batch["text"])
             packed = np.packbits(np.column_stack([hits, patterns_of(hits, words)]), axis=1)
-            yield pd.DataFrame({"votes": [x.tobytes() for x in packed]})
+            yield pd.DataFrame({"votes": [x.tobytes() for x in packed],
+                                "toxic": batch["toxic"]})
 
-    rows = train.select("text").mapInPandas(vote, "votes binary").groupBy("votes").count().collect()
+    rows = train.mapInPandas(vote, "votes binary, toxic int").groupBy(
+        "votes", "toxic").count().collect()
     packed = np.stack([np.frombuffer(bytes(r["votes"]), np.uint8) for r in rows])
     return (np.unpackbits(packed, axis=1)[:, : len(entries) + 2],
+            np.array([r["toxic"] == 1 for r in rows]),
             np.array([r["count"] for r in rows], float))
 
 
