@@ -3,7 +3,7 @@
 Every labeler votes yes, no or abstains. Expectation-maximisation estimates how often each votes
 so for either true label, without needing labels. Labelers that say nearly the same within a class count less: each weighs one over
 one plus its correlations above ``SAME`` with the others. A yes never speaks against the label,
-nor a no for it, and abstaining says nothing. The functions work on a table of distinct vote patterns with their counts, which is small
+nor a no for it. The functions work on a table of distinct vote patterns with their counts, which is small
 and of a size that the number of labelers bounds.
 """
 
@@ -57,7 +57,6 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, rounds: int = 60,
         weights = (np.log(rates[1]) - np.log(rates[0])) * trust[:, None]
         weights[:, YES] = np.maximum(weights[:, YES], 0.0)
         weights[:, NO] = np.minimum(weights[:, NO], 0.0)
-        weights[:, ABSTAIN] = 0.0
         model = LabelModel(float(np.log(share / (1 - share))), weights)
         p = sigmoid(model.log_odds(votes))
     return model
