@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwise.llm import (byte_pair, html_text, licenses, metric_search, mixing, personal_data,
-                          quality, toxicity)
+from tripwise.llm import (byte_pair, html_text, licenses, metric_search, mixing, near_duplicates,
+                          personal_data, quality, toxicity)
 from tripwise.llm.storage import stored
 
 
@@ -103,3 +103,8 @@ def page_text(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
     return html_text.extract_main_text(pages).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates that every document belongs to."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"))
