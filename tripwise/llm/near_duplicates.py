@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwise.llm.components import connected_components
@@ -218,3 +218,14 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id",
     alone = members.where("n = 0").select("row", "n", F.col("row").alias("component_id"))
     return placed.join(least, "root").select("row", "n", "component_id").union(alone).select(
         F.col("row").alias("doc_id"), F.col("n").alias("n_shingles"), "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id",
+                         text: str = "text") -> DataFrame:
+    """``docs`` with one document of each group: that with the smallest id, once if repeated."""
+    first = near_duplicate_groups(docs, doc_id, text).where(
+        F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
+        F.col("doc_id").alias("_first")).distinct()
+    again = Window.partitionBy(doc_id, text).orderBy(F.lit(1))
+    return docs.join(first, docs[doc_id].eqNullSafe(first["_first"]), "left_semi").withColumn(
+        "_again", F.row_number().over(again)).where("_again = 1").drop("_again")

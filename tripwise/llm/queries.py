@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwise.llm import (byte_pair, html_text, licenses, metric_search, mixing, near_duplicates,
-                          personal_data, quality, toxicity)
+                          personal_data, quality, repeated_text_removal, toxicity)
 from tripwise.llm.storage import stored
 
 
@@ -108,3 +108,11 @@ def page_text(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates that every document belongs to."""
     return near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur elsewhere."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return repeated_text_removal.remove_repeated(docs).select(
+        "doc_id", "rest.n_bytes", "rest.n_removed", "rest.n_spans",
+        F.sha2("rest.kept", 256).alias("kept_sha256"))
