@@ -14,6 +14,7 @@ import base64
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -130,6 +131,11 @@ def _codec(shared) -> TreeCodec:
     return TreeCodec(make_encoding(shared.value))
 
 
+def _compact(ids: list[int]) -> np.ndarray:
+    """Four bytes for each id, so that the ids of a whole batch of texts stay small."""
+    return np.array(ids, np.int32)
+
+
 def encoder(spark: SparkSession, rank_path: str):
     """``column -> array<int>``: the token ids of a text; null and empty texts give none."""
     shared = spark.sparkContext.broadcast(read_ranks(rank_path))
@@ -138,7 +144,7 @@ def encoder(spark: SparkSession, rank_path: str):
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = _codec(shared)
         for texts in batches:
-            yield pd.Series([codec.encode(t or "") for t in texts], dtype=object)
+            yield pd.Series([_compact(codec.encode(t or "")) for t in texts], dtype=object)
 
     return encode
 
@@ -163,9 +169,21 @@ def encode_texts(docs: DataFrame, rank_path: str, text: str = "text",
 
     Null and empty texts have no tokens. An existing column of that name is replaced.
     """
-    spark = docs.sparkSession
-    out = docs.withColumn(tokens, encoder(spark, rank_path)(F.col(text)))
-    return out.withColumn(decoded, decoder(spark, rank_path)(F.col(tokens))) if decoded else out
+    if decoded is None:
+        return docs.withColumn(tokens, encoder(docs.sparkSession, rank_path)(F.col(text)))
+    shared = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_path))
+
+    @F.pandas_udf("struct<tokens:array<int>,decoded:binary>")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = _codec(shared)
+        for texts in batches:
+            ids = [_compact(codec.encode(t or "")) for t in texts]
+            yield pd.DataFrame({"tokens": pd.Series(ids, dtype=object), "decoded": pd.Series(
+                [codec.decode(x.tolist()) for x in ids], dtype=object)})
+
+    out = docs.withColumn("_both", both(F.col(text)))
+    return out.withColumns({tokens: F.col("_both.tokens"), decoded: F.col("_both.decoded")}).drop(
+        "_both")
 
 
 def default_rank_path() -> str:

@@ -178,7 +178,8 @@ def main_text(html: str | None) -> str:
 def _settle(labels: list, blocks: list) -> list[bool]:
     """Second pass: undecided blocks take the label of the nearest decided neighbours.
 
-    If they differ, the nearer one counts; at equal distance, or for a heading, the one below.
+    If they differ, the nearer one counts; at equal distance the one above, and for a
+    heading the one below.
     A page without any decided block keeps what is undecided.
     """
     n = len(labels)
@@ -200,7 +201,7 @@ def _settle(labels: list, blocks: list) -> list[bool]:
             elif a is None or b is None:
                 label = labels[b if a is None else a]
             else:
-                label = labels[b] if blocks[i][3] or b - i <= i - a else labels[a]
+                label = labels[b] if blocks[i][3] or b - i < i - a else labels[a]
         out.append(bool(label))
     return out
 

@@ -2,7 +2,7 @@
 
 Every string of ``LENGTH`` bytes has an anchor: the place in its middle part where the hash of the
 next bytes is least. Equal strings have equal anchors, so a suffix array need hold only the
-suffixes at anchors, about one in 65. An index sorts them by the hash of the bytes around the
+suffixes at anchors, about one in 75. An index sorts them by the hash of the bytes around the
 anchor. A new batch of texts gets such an index, is merged in one scan with the existing levels to
 find equal stretches, and levels of the same size are joined into one, so that their number grows
 with the logarithm of the batches.
@@ -29,7 +29,7 @@ from tripwise.llm.shingles import _LETTER, _Powers, mixed
 from tripwise.llm.storage import stored
 
 LENGTH = 200
-MARGIN = 30
+MARGIN = 20
 GRAM = 8
 PIECE = 1 << 21
 BATCHES = 2
