@@ -132,12 +132,16 @@ class SuffixIndexes:
         self.buckets = buckets
         self.levels: list[tuple[int, DataFrame]] = []
 
-    def insert(self, texts: DataFrame) -> DataFrame:
-        """``texts`` has ``node, text``. Finds concern the batch and all texts before it."""
+    def insert(self, texts: DataFrame, last: bool = False) -> DataFrame:
+        """``texts`` has ``node, text``. Finds concern the batch and all texts before it.
+
+        The index of the last batch is read once only, by this scan, and is not written out.
+        """
         while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
             (size, newer), (_, older) = self.levels.pop(), self.levels.pop()
             self.levels.append((2 * size, stored(older.union(newer), "suffix-level")))
-        self.levels.append((1, stored(texts.mapInPandas(_index, _ENTRY), "suffix-level")))
+        entries = texts.mapInPandas(_index, _ENTRY)
+        self.levels.append((1, entries if last else stored(entries, "suffix-level")))
         together = reduce(DataFrame.union, [level for _, level in self.levels])
         bucket = F.pmod("around", F.lit(self.buckets)).alias("bucket")
         return together.groupBy(bucket).applyInPandas(
@@ -196,7 +200,7 @@ def repeated_runs(texts: DataFrame, batches: int = BATCHES) -> DataFrame:
     index, found = SuffixIndexes(buckets), []
     for i in range(batches):
         found.append(stored(index.insert(texts.where(
-            F.pmod("node", F.lit(batches)) == i)), "suffix-scan"))
+            F.pmod("node", F.lit(batches)) == i), i == batches - 1), "suffix-scan"))
     found = reduce(DataFrame.union, found)
     settled = found.where("settled").select("node", "low", "high")
     places = found.where("open").groupBy("node").agg(
