@@ -16,15 +16,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType
 
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                  r"""|\s+(?!\S)|\s+""")
 LEAF_CHARS = 32_768
 FIRST_WINDOW = 64
+#: Texts whose ids and bytes are held at a time.
+ROWS = 256
 
 
 def read_ranks(path: str) -> bytes:
@@ -167,23 +171,28 @@ def encode_texts(docs: DataFrame, rank_path: str, text: str = "text",
                  tokens: str = "tokens", decoded: str | None = None) -> DataFrame:
     """``docs`` with the column ``tokens`` (and ``decoded``, the bytes decoded from it).
 
-    Null and empty texts have no tokens. An existing column of that name is replaced.
+    Null and empty texts have no tokens. Existing columns of those names are replaced.
     """
     if decoded is None:
         return docs.withColumn(tokens, encoder(docs.sparkSession, rank_path)(F.col(text)))
     shared = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_path))
+    kept = docs.drop(tokens, decoded)
+    place = kept.columns.index(text)
 
-    @F.pandas_udf("struct<tokens:array<int>,decoded:binary>")
-    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared)
-        for texts in batches:
-            ids = [_compact(codec.encode(t or "")) for t in texts]
-            yield pd.DataFrame({"tokens": pd.Series(ids, dtype=object), "decoded": pd.Series(
-                [codec.decode(x.tolist()) for x in ids], dtype=object)})
-
-    out = docs.withColumn("_both", both(F.col(text)))
-    return out.withColumns({tokens: F.col("_both.tokens"), decoded: F.col("_both.decoded")}).drop(
-        "_both")
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS):
+                part = batch.slice(at, ROWS)
+                ids = [_compact(codec.encode(t or "")) for t in part.column(place).to_pylist()]
+                back = [codec.decode(x.tolist()) for x in ids]
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, pa.array(ids, pa.list_(pa.int32())),
+                     pa.array(back, pa.binary())], names=[*batch.schema.names, tokens, decoded])
+
+    schema = T.StructType([*kept.schema.fields, T.StructField(tokens, ArrayType(IntegerType())),
+                           T.StructField(decoded, BinaryType())])
+    return kept.mapInArrow(both, schema)
 
 
 def default_rank_path() -> str:
