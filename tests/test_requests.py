@@ -8,7 +8,7 @@ import pytest
 
 from conftest import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
 from tripwise.operators.requests import first_valid_requests, validate_requests
-from tripwise.plans import prediction_log, requests, requests_sql
+from tripwise.plans import inputs, prediction_log, requests, requests_sql
 
 CASES = [
     (requests.request_validation, requests_sql.REQUEST_VALIDATION_SQL),
@@ -111,3 +111,14 @@ def test_latency_summary_matches_duckdb(spark, folder):
     want_cols, want = rows_of_duck(duck(path), requests_sql.REQUEST_LATENCY_MEAN_SQL)
     assert got_cols == want_cols
     assert_same_rows(got_rows, want, rel=1e-9)
+
+
+def test_quarantine_keeps_whole_rows_of_every_batch(spark, scratch_dir):
+    received = inputs.requests(spark, data_dir("sf0.01"))
+    rejected = validate_requests(received).where("not valid").count()
+    for batch in ("one", "two"):
+        requests.write_quarantine(received, scratch_dir, batch)
+    kept = spark.read.parquet(scratch_dir)
+    assert set(kept.columns) == {*received.columns, "reason", "batch"}
+    assert kept.count() == 2 * rejected > 0
+    assert kept.where("batch = 'one'").select(received.columns).exceptAll(received).isEmpty()

@@ -22,47 +22,31 @@ def exact_percentile(column: str, p: float) -> Column:
     return F.expr(f"percentile_disc({float(p)!r}) WITHIN GROUP (ORDER BY `{column}`)")
 
 
-SHIFT_SAMPLE_ROWS = 1000
+def centred_moments(df: DataFrame, columns: list[str], pairs: list[tuple[int, int]]) -> dict:
+    """Count, mean, min, max and co-moments of ``columns`` in two passes over all rows.
 
-
-def shifted_moments(df: DataFrame, columns: list[str], pairs: list[tuple[int, int]],
-                    sample_from: DataFrame | None = None) -> dict:
-    """Count, mean, min, max and co-moments of ``columns`` in one pass over the data.
-
-    Each column is shifted by the mean of a small leading sample (a ``limit`` that reads only
-    the first rows it finds), then plain sums of shifted values and of their pairwise products
-    are taken in one aggregate. Plain sums run as fused generated code, far faster than Spark's
-    central-moment aggregates, and shifting by a value near the mean keeps them numerically
-    stable. Rows where a column is null are left out of that column's sums, so the inputs
-    should be complete for pairwise results (profiles run after the null drop).
+    The first pass takes the stored minima and maxima and the means; the second sums products of
+    values centred on those means. Plain sums run as fused generated code, far faster than Spark's
+    central-moment aggregates, and centring keeps them numerically stable. Rows where a column
+    is null are left out of that column's sums, so the inputs should be complete for pairwise
+    results (profiles run after the null drop).
 
     Returns ``{"n": rows, "count": [...], "mean": [...], "min": [...], "max": [...],
-    "comoment": {(i, j): sum of (x_i - mean_i)(x_j - mean_j)}}``. ``sample_from`` is where the
-    shift sample is read (by default ``df``): pass the unshuffled input when ``df`` is a
-    repartitioned view, so the sample does not wait for a shuffle.
+    "comoment": {(i, j): sum of (x_i - mean_i)(x_j - mean_j)}}``.
     """
-    x = [F.col(c).cast("double") for c in columns]
-    source = df if sample_from is None else sample_from
-    sample = source.select(*[v.alias(f"x{i}") for i, v in enumerate(x)]).limit(SHIFT_SAMPLE_ROWS)
-    shift_row = sample.agg(*[F.avg(f"x{i}").alias(f"s{i}") for i in range(len(x))]).first()
-    shifts = [float(shift_row[f"s{i}"]) if shift_row[f"s{i}"] is not None else 0.0
-              for i in range(len(x))]
-    d = df.select(*[(v - F.lit(s)).alias(f"__d{i}") for i, (v, s) in enumerate(zip(x, shifts))])
+    k = range(len(columns))
+    x = df.select(*[F.col(c).cast("double").alias(f"__x{i}") for i, c in enumerate(columns)])
+    first = x.agg(F.count(F.lit(1)).alias("n"), *[agg for i in k for agg in (
+        F.count(f"__x{i}").alias(f"c{i}"), F.avg(f"__x{i}").alias(f"m{i}"),
+        F.min(f"__x{i}").alias(f"lo{i}"), F.max(f"__x{i}").alias(f"hi{i}"))]).first()
+    count, mean, lo, hi = ([first[f"{name}{i}"] for i in k] for name in ("c", "m", "lo", "hi"))
+    d = x.select(*[(F.col(f"__x{i}") - F.lit(mean[i] or 0.0)).alias(f"__d{i}") for i in k])
     row = d.agg(
-        F.count(F.lit(1)).alias("n"),
-        *[agg for i in range(len(x)) for agg in (
-            F.count(f"__d{i}").alias(f"c{i}"), F.sum(f"__d{i}").alias(f"s{i}"),
-            F.min(f"__d{i}").alias(f"lo{i}"), F.max(f"__d{i}").alias(f"hi{i}"))],
+        *[F.sum(f"__d{i}").alias(f"s{i}") for i in k],
         *[F.sum(F.col(f"__d{i}") * F.col(f"__d{j}")).alias(f"p{i}_{j}") for i, j in pairs],
     ).first()
-    count = [row[f"c{i}"] for i in range(len(x))]
-    total = [row[f"s{i}"] or 0.0 for i in range(len(x))]
-    mean = [shifts[i] + total[i] / count[i] if count[i] else None for i in range(len(x))]
-    lo = [shifts[i] + row[f"lo{i}"] if row[f"lo{i}"] is not None else None
-          for i in range(len(x))]
-    hi = [shifts[i] + row[f"hi{i}"] if row[f"hi{i}"] is not None else None
-          for i in range(len(x))]
-    n = row["n"]
+    total = [row[f"s{i}"] or 0.0 for i in k]
+    n = first["n"]
     comoment = {}
     for i, j in pairs:
         if not n:
@@ -71,7 +55,7 @@ def shifted_moments(df: DataFrame, columns: list[str], pairs: list[tuple[int, in
         value = row[f"p{i}_{j}"] - total[i] * total[j] / n
         comoment[(i, j)] = max(value, 0.0) if i == j else value
     return {"n": n, "count": count, "mean": mean, "min": lo, "max": hi, "comoment": comoment,
-            "constant": [row[f"lo{i}"] == row[f"hi{i}"] for i in range(len(x))]}
+            "constant": [lo[i] == hi[i] for i in k]}
 
 
 def correlation_from_moments(m: dict, i: int, j: int) -> float | None:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripwise.operators.features import feature_stages
-from tripwise.operators.layout import spread_over_cluster
 from tripwise.schemas import CATEGORY_FEATURES, LABEL, NUMERIC_FEATURES
+from tripwise.workspace import path_exists
 
 
 @dataclass(frozen=True)
@@ -49,10 +49,11 @@ def fit_model(train: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> P
 
     The training projection is persisted (memory, spilling to disk) while the indexer and the
     boosting rounds scan it, and released afterwards. Every boosting round passes over it, so
-    it is first spread over at least as many partitions as the cluster runs tasks at once.
+    it is first spread evenly over ``spark.sql.shuffle.partitions`` partitions.
     """
     cols = [*settings.numeric, *settings.categories, settings.label]
-    rows = spread_over_cluster(train.select(*cols)).persist(StorageLevel.MEMORY_AND_DISK)
+    partitions = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = train.select(*cols).repartition(partitions).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return duration_pipeline(settings).fit(rows)
     finally:
@@ -115,7 +116,6 @@ def save_version(spark: SparkSession, path: str, version: str) -> None:
 
 
 def load_version(spark: SparkSession, path: str, default: str) -> str:
-    try:
-        return spark.read.parquet(f"{path}.version").first()["model_version"]
-    except Exception:
+    if not path_exists(spark, f"{path}.version/_SUCCESS"):
         return default
+    return spark.read.parquet(f"{path}.version").first()["model_version"]

@@ -19,10 +19,9 @@ from tripwise.functions.stats import (
     PERCENTILE_ACCURACY,
     approx_quartiles,
     correlation_from_moments,
-    shifted_moments,
+    centred_moments,
     rows_from_wide,
 )
-from tripwise.operators.layout import spread_over_cluster
 from tripwise.schemas import (
     CORRELATION_COLUMNS,
     DISTINCT_VALUE_COLUMNS,
@@ -79,12 +78,11 @@ def describe_columns(df: DataFrame, columns: list[str] | None = None) -> DataFra
     """Count, mean, sample standard deviation, min and max of each numeric column, typed.
 
     Standard deviation is null for fewer than two values. Defaults to the numeric silver
-    columns, which hold no nulls. All statistics come from one pass (see
-    ``shifted_moments``); only the resulting scalars reach the driver.
+    columns, which hold no nulls. All statistics come from two passes (see
+    ``centred_moments``); only the resulting scalars reach the driver.
     """
     columns = columns or numeric_silver_columns()
-    m = shifted_moments(spread_over_cluster(df), columns, [(i, i) for i in range(len(columns))],
-                        sample_from=df)
+    m = centred_moments(df, columns, [(i, i) for i in range(len(columns))])
     rows = []
     for i, c in enumerate(columns):
         n = m["count"][i]
@@ -115,7 +113,7 @@ def quantile_summary(
             F.count(x).alias(f"__c{i}"), F.min(x).alias(f"__lo{i}"),
             approx_quartiles(x, accuracy).alias(f"__q{i}"), F.max(x).alias(f"__hi{i}"),
         ]
-    wide = spread_over_cluster(df).agg(*aggs)
+    wide = df.agg(*aggs)
     rows = [
         {
             "column_name": F.lit(c), "count": F.col(f"__c{i}"), "min": F.col(f"__lo{i}"),
@@ -130,12 +128,11 @@ def quantile_summary(
 def _correlations(df: DataFrame, columns: list[str], pairs: list[tuple[int, int]]) -> dict:
     """Pearson correlations for ``pairs`` of ``columns``: {(i, j): value or None}.
 
-    One aggregate pass over the data (see ``shifted_moments``); only the resulting sums come
+    Two aggregate passes over the data (see ``centred_moments``); only the resulting sums come
     back to the driver.
     """
     squares = sorted({(i, i) for pair in pairs for i in pair})
-    m = shifted_moments(spread_over_cluster(df), columns, sorted(set(pairs) | set(squares)),
-                        sample_from=df)
+    m = centred_moments(df, columns, sorted(set(pairs) | set(squares)))
     return {(i, j): correlation_from_moments(m, i, j) for i, j in pairs}
 
 
@@ -197,7 +194,7 @@ def median_duration_by_category(
                 "value_order"),
             F.col(label).cast("double").alias("y"),
         ))
-    long = spread_over_cluster(df).select(F.inline(F.array(*entries)))
+    long = df.select(F.inline(F.array(*entries)))
     return long.groupBy("dimension", "value", "value_order").agg(
         F.count(F.lit(1)).alias("trips"),
         F.percentile_approx("y", 0.5, accuracy).alias("median_trip_duration"),

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripwise.functions.trip import DEFAULT_RULES
 from tripwise.operators.cleaning import profiled_trips
 from tripwise.sources.sinks import read_back, write_parquet
 from tripwise.sources.trips import read_parquet, read_trips, table_path
-from tripwise.workspace import input_fingerprint, output_path, path_exists
+from tripwise.workspace import input_fingerprint, list_subfolders, output_path, path_exists
 
 TRIPS = "trip_records"
 REQUESTS = "trip_requests"
@@ -37,10 +40,16 @@ def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     # Zone-aware input timestamps become wall-clock values in the session zone, so the zone
     # is part of the key.
     zone = spark.conf.get("spark.sql.session.timeZone").replace("/", "_")
-    path = output_path(spark, data_dir, f"cleaned/{input_fingerprint(spark, source)}-{zone}")
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        write_parquet(profiled_trips(trips(spark, data_dir)), path)
-    return read_back(spark, path)
+    rules = hashlib.sha1(repr(DEFAULT_RULES).encode("utf-8")).hexdigest()[:8]
+    path = output_path(spark, data_dir,
+                       f"cleaned/{input_fingerprint(spark, source)}-{zone}-{rules}")
+    # Each writer has a folder of its own, so that two at a time do not disturb each other.
+    for name in list_subfolders(spark, path):
+        if path_exists(spark, f"{path}/{name}/_SUCCESS"):
+            return read_back(spark, f"{path}/{name}")
+    own = f"{path}/{uuid.uuid4().hex}"
+    write_parquet(profiled_trips(trips(spark, data_dir)), own)
+    return read_back(spark, own)
 
 
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,10 +25,6 @@ from tripwise.workspace import ensure_checkpoint_dir, output_path, path_exists
 
 PRETRIP_SETTINGS = ModelSettings(numeric=tuple(PRETRIP_NUMERIC_FEATURES))
 
-# Models fitted in this process, so jobs that need "the fitted model" do not fit it again.
-_FITTED: dict[tuple, PipelineModel] = {}
-
-
 def model_path(spark: SparkSession, data_dir: str, name: str = "duration") -> str:
     return output_path(spark, data_dir, f"models/{name}")
 
@@ -59,25 +55,16 @@ def train_and_save(
     }
 
 
-def _fit_key(spark: SparkSession, data_dir: str, settings: ModelSettings) -> tuple:
-    return (spark.sparkContext.applicationId, data_dir, settings)
-
+def saved_model(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS,
+                name: str = "duration") -> tuple[PipelineModel, str]:
+    """The model saved last for this folder, by any application, with its version.
 
-def fitted_model(spark: SparkSession, data_dir: str,
-                 settings: ModelSettings = DEFAULT_SETTINGS, name: str = "duration"
-                 ) -> PipelineModel:
-    """The model fitted on this folder's training rows: from this process, the saved copy,
-    or a new fit (which is then saved)."""
-    key = _fit_key(spark, data_dir, settings)
-    if key in _FITTED:
-        return _FITTED[key]
+    Without a saved one, a model is fitted on the folder's training rows and saved.
+    """
     path = model_path(spark, data_dir, name)
-    if path_exists(spark, f"{path}/metadata"):
-        model = load_model(path)
-    else:
-        model, _ = train_and_save(silver(spark, data_dir), path, settings)
-    _FITTED[key] = model
-    return model
+    if not path_exists(spark, f"{path}/metadata"):
+        train_and_save(silver(spark, data_dir), path, settings)
+    return load_model(path), load_version(spark, path, DEFAULT_MODEL_VERSION)
 
 
 def _metrics_frame(spark: SparkSession, row: dict, columns: list[str], schema: str) -> DataFrame:
@@ -119,8 +106,7 @@ def train_duration_model(spark: SparkSession, data_dir: str,
                          version: str = DEFAULT_MODEL_VERSION) -> DataFrame:
     """Fit the duration model on about 80% of silver, save it, and report test metrics."""
     path = model_path(spark, data_dir)
-    model, row = train_and_save(silver(spark, data_dir), path, DEFAULT_SETTINGS, version)
-    _FITTED[_fit_key(spark, data_dir, DEFAULT_SETTINGS)] = model
+    _, row = train_and_save(silver(spark, data_dir), path, DEFAULT_SETTINGS, version)
     cols = ["train_rows", "test_rows", "rmse", "mae", "r2", "model_version"]
     return _metrics_frame(spark, row, cols, "train_rows bigint, test_rows bigint, rmse double, "
                                             "mae double, r2 double, model_version string")
@@ -132,20 +118,20 @@ def pretrip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     Features: distance, then the rate-code, hour and weekday blocks.
     """
     path = model_path(spark, data_dir, "pretrip_duration")
-    model, row = train_and_save(silver(spark, data_dir), path, PRETRIP_SETTINGS)
-    _FITTED[_fit_key(spark, data_dir, PRETRIP_SETTINGS)] = model
+    _, row = train_and_save(silver(spark, data_dir), path, PRETRIP_SETTINGS)
     cols = ["train_rows", "test_rows", "rmse", "mae", "r2"]
     return _metrics_frame(spark, row, cols, "train_rows bigint, test_rows bigint, rmse double, "
                                             "mae double, r2 double")
 
 
 def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the fitted model, load it back, and count test rows whose predictions differ."""
-    model = fitted_model(spark, data_dir)
+    """Fit a model, save it, load it back, and count test rows whose predictions differ."""
+    ensure_checkpoint_dir(spark)
+    train, test = features.train_test(silver(spark, data_dir))
+    model = fit_model(train)
     path = model_path(spark, data_dir, "round_trip")
     save_model(model, path)
     loaded = load_model(path)
-    _, test = features.train_test(silver(spark, data_dir))
     both = predict(loaded, predict(model, test, "fitted"), "loaded")
     return both.agg(
         F.count(F.lit(1)).alias("scored_rows"),
@@ -155,7 +141,7 @@ def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def residuals_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pickup hour of the test rows: count, mean error, rmse and mae of the model."""
-    model = fitted_model(spark, data_dir)
+    model, _ = saved_model(spark, data_dir)
     _, test = features.train_test(silver(spark, data_dir))
     e = F.col("prediction") - F.col(LABEL)
     return predict(model, test).groupBy("pickuphour").agg(
@@ -168,16 +154,12 @@ def residuals_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_silver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every silver trip with the saved model's prediction, written as a scored table."""
-    model = fitted_model(spark, data_dir)
+    model, _ = saved_model(spark, data_dir)
     path = output_path(spark, data_dir, "scored_silver")
     write_parquet(predict(model, silver(spark, data_dir)), path)
     return read_back(spark, path)
 
 
-def model_version(spark: SparkSession, data_dir: str, name: str = "duration") -> str:
-    return load_version(spark, model_path(spark, data_dir, name), DEFAULT_MODEL_VERSION)
-
-
 def sequence_duration_model(spark: SparkSession, data_dir: str, minutes: int = 15) -> DataFrame:
     """Duration model on pre-trip inputs plus recent traffic in the pickup zone.
 

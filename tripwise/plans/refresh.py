@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripwise.plans.ingest import clean_silver_table, ingest_bronze_table
-from tripwise.plans.modelling import train_and_save
+from tripwise.plans.modelling import model_path, train_and_save
 from tripwise.schemas import DEFAULT_MODEL_VERSION
 from tripwise.sources.trips import table_path
 from tripwise.workspace import output_path
@@ -31,7 +31,7 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, table_path(data_dir, "trip_records"),
         output_path(spark, data_dir, "refresh/bronze"),
         output_path(spark, data_dir, "refresh/silver"),
-        output_path(spark, data_dir, "refresh/model"),
+        model_path(spark, data_dir),
     )
     cols = ["bronze_rows", "silver_rows", "train_rows", "test_rows", "rmse", "mae", "r2"]
     return spark.createDataFrame(

@@ -3,17 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripwise.operators import requests as ops
 from tripwise.plans.inputs import requests
 from tripwise.workspace import output_path
 
 
-def write_quarantine(validated: DataFrame, path: str) -> None:
-    """Write the invalid rows, with their reason, to a quarantine table (replacing it)."""
-    (validated.where(~F.col("valid")).select("request_id", "received_at", "reason")
-     .write.mode("overwrite").parquet(path))
+def write_quarantine(requests_df: DataFrame, path: str, batch_id: str) -> None:
+    """Write the invalid rows, as received and with their reason, to the batch's own folder."""
+    ops.rejected_requests(requests_df).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
 def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,9 +19,10 @@ def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Invalid rows are also written to the workspace's request quarantine table.
     """
-    validated = ops.validate_requests(requests(spark, data_dir))
-    write_quarantine(validated, output_path(spark, data_dir, "request_quarantine"))
-    return validated
+    received = requests(spark, data_dir)
+    write_quarantine(received, output_path(spark, data_dir, "request_quarantine"),
+                     "all")
+    return ops.validate_requests(received)
 
 
 def request_rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:

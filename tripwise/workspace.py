@@ -2,7 +2,7 @@
 
 Jobs write under the shared folder the cluster names in ``spark.checkpoint.dir`` (never a
 machine-local temporary folder), or under the warehouse folder when no checkpoint folder is
-named, in a sub-folder per Spark application so concurrent runs do not overwrite each other.
+named. The folder outlives the application, so the next one finds models, logs and checkpoints.
 A caller can instead pass explicit paths to every job.
 """
 
@@ -12,6 +12,7 @@ import hashlib
 import re
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 WORKSPACE_KEY = "spark.tripwise.workspace"
@@ -43,10 +44,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def workspace(spark: SparkSession) -> str:
-    """Root folder for tables and models written by this application's jobs.
+    """Root folder for the tables and models that jobs write.
 
     In order: ``spark.tripwise.workspace``; else the shared checkpoint folder; else the
-    session's warehouse folder. A sub-folder per application keeps concurrent runs apart.
+    session's warehouse folder.
     """
     explicit = spark.conf.get(WORKSPACE_KEY, None)
     if explicit:
@@ -55,8 +56,7 @@ def workspace(spark: SparkSession) -> str:
     if not root:
         raise WorkspaceNotConfigured(
             f"set {WORKSPACE_KEY}, {CHECKPOINT_KEY} or spark.sql.warehouse.dir")
-    app = re.sub(r"[^A-Za-z0-9_.-]", "_", spark.sparkContext.applicationId)
-    return f"{root.rstrip('/')}/tripwise/{app}"
+    return f"{root.rstrip('/')}/tripwise"
 
 
 def dataset_key(data_dir: str) -> str:
@@ -100,17 +100,19 @@ def list_data_files(spark: SparkSession, path: str) -> list[str]:
 def input_fingerprint(spark: SparkSession, path: str) -> str:
     """Short digest of the files under ``path`` (names, sizes, modification times).
 
-    Read from file-system metadata only; it changes whenever an input file is added, removed
-    or rewritten, so tables derived from the input can be reused exactly while it is unchanged.
+    One Spark job over file names, sizes and times reads no contents; the digest changes
+    whenever an input file is added, removed or rewritten, so tables derived from the input can
+    be reused exactly while it is unchanged.
     """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    found = files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(
+        F.xxhash64("path", "length", "modificationTime")).alias("files")).first()
+    return hashlib.sha1(f"{found['n']}|{found['files']}".encode("utf-8")).hexdigest()[:16]
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
-    entries = []
-    files = fs.listFiles(hpath, True)
-    while files.hasNext():
-        status = files.next()
-        entries.append(f"{status.getPath().toString()}|{status.getLen()}|"
-                       f"{status.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(entries)).encode("utf-8")).hexdigest()[:16]
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
 def list_subfolders(spark: SparkSession, path: str) -> list[str]:
