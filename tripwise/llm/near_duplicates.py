@@ -33,6 +33,7 @@ from tripwise.llm.storage import stored
 PERCENT = 80
 SMALL_SIZES = 48
 BLOCK_SETS = 2048
+PACKED_SHINGLES = 500_000
 _TOKEN_BITS = np.uint64(16)
 
 
@@ -61,7 +62,7 @@ def _postings(buckets: int):
                 if len(s) > 1 and (node := _digest(s)) not in held:
                     held[node] = s >> _TOKEN_BITS
                     size += len(s)
-                if size > 2_000_000:
+                if size > PACKED_SHINGLES:
                     yield _packed(held, buckets)
                     held, size = {}, 0
             if held:

@@ -11,7 +11,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 
 WORDS = 5
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 19
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB,
                                0xD6E8FEB86659FD93, 0xA0761D6478BD642F)]
 _BASE = 0x5851F42D4C957F2F

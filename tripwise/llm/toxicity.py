@@ -28,6 +28,8 @@ from tripwise.llm.label_model import ABSTAIN, NO, YES, fit_label_model, fit_line
 TRAIN_ROWS = 20_000
 LEXICON = 256
 LEAST_TEXTS = 4
+#: Texts whose entries are counted at a time, to bound memory.
+COUNTED_TEXTS = 500
 STARTS = (4, 5, 6)
 _GAPS = re.compile(r"[\W\d_]+")
 
@@ -77,7 +79,8 @@ class _Hits:
 
 
 def _count_entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+    for batch in (b.iloc[at:at + COUNTED_TEXTS] for b in batches
+                  for at in range(0, len(b), COUNTED_TEXTS)):
         counts = {0: Counter(), 1: Counter()}
         for text, toxic in zip(batch["text"], batch["toxic"]):
             counts[int(toxic)].update(entries_of(text))
