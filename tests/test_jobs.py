@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tripwise.operators import features
+from tripwise.operators import features, traffic
 from tripwise.operators.model import (
     ModelSettings,
     fit_model,
@@ -188,17 +189,17 @@ def test_zone_traffic_matches_brute_force(spark):
     path = data_dir(SMALL)
     got = modelling.zone_traffic_features(spark, path).toPandas()
     base = silver(spark, path).select("PULocationID", "tpep_pickup_datetime",
-                                      "trip_duration").toPandas()
-    base["start"] = base.tpep_pickup_datetime.dt.floor("15min")
-    per = base.groupby(["PULocationID", "start"]).trip_duration.agg(["count", "mean"])
-    assert len(got) == len(per)
-    lookup = per.to_dict("index")
+                                      "tpep_dropoff_datetime", "trip_duration").toPandas()
+    begun, over = (base.groupby(["PULocationID", base[c].dt.floor("15min")]).trip_duration.agg(
+        ["count", "mean"]) for c in ("tpep_pickup_datetime", "tpep_dropoff_datetime"))
+    assert len(got) == len(begun)
+    lookup, ended = begun.to_dict("index"), over.to_dict("index")
     for r in got.itertuples():
         key = (r.PULocationID, r.window_start)
         assert lookup[key]["count"] == r.trips
         assert lookup[key]["mean"] == pytest.approx(r.mean_duration)
         for name, back in (("1", 1), ("2", 2), ("4", 4), ("week", 672)):
-            earlier = lookup.get((r.PULocationID, r.window_start - pd.Timedelta(minutes=15 * back)))
+            earlier = ended.get((r.PULocationID, r.window_start - pd.Timedelta(minutes=15 * back)))
             want = earlier["count"] if earlier else None
             value = getattr(r, f"trips_lag_{name}")
             assert (pd.isna(value) and want is None) or value == want
@@ -214,3 +215,28 @@ def test_zone_traffic_window_start_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert sorted(r[0] for r in utc) == sorted(r[0] for r in other)
+
+
+def test_unfinished_trips_do_not_reach_the_traffic_features(spark):
+    def features_at_nine(*others):
+        rows = [(7, dt.datetime(2025, 1, 6, 9, 1), dt.datetime(2025, 1, 6, 9, 5), 4.0), *others]
+        trips = spark.createDataFrame(rows, "PULocationID int, tpep_pickup_datetime timestamp_ntz, "
+                                            "tpep_dropoff_datetime timestamp_ntz, "
+                                            "trip_duration double")
+        row = traffic.with_traffic(trips).where("trip_duration = 4.0").first()
+        return [row[c] for c in traffic.feature_columns()]
+
+    begun = dt.datetime(2025, 1, 6, 8, 50)
+    under_way = (7, begun, dt.datetime(2025, 1, 6, 9, 40), 50.0)
+    over = (7, begun, dt.datetime(2025, 1, 6, 8, 58), 8.0)
+    assert features_at_nine(under_way) == features_at_nine() == [0, -1, 0, -1, 0, -1, 0, -1]
+    assert features_at_nine(over)[:2] == [1, 8]
+
+
+def test_split_by_time_keeps_the_future_out_of_training(spark):
+    base = silver(spark, data_dir(MID))
+    train, test = features.train_test_by_time(base)
+    last = train.agg(F.max("tpep_dropoff_datetime")).first()[0]
+    assert last <= test.agg(F.min("tpep_pickup_datetime")).first()[0]
+    assert 0.19 <= test.count() / base.count() <= 0.21
+    assert train.count() + test.count() >= 0.99 * base.count()

@@ -8,7 +8,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripwise.schemas import CATEGORY_FEATURES, LABEL, MODEL_INPUTS, NUMERIC_FEATURES
+from tripwise.schemas import (CATEGORY_FEATURES, DROPOFF, LABEL, MODEL_INPUTS, NUMERIC_FEATURES,
+                              PICKUP)
 
 SPLIT_BUCKETS = 10_000
 
@@ -23,24 +24,33 @@ def split_bucket(columns: list[str], seed: int = 42) -> Column:
                   F.lit(SPLIT_BUCKETS))
 
 
-def with_split(df: DataFrame, seed: int = 42, test_fraction: float = 0.2,
-               columns: list[str] | None = None) -> DataFrame:
+def with_split(df: DataFrame, seed: int = 42, test_fraction: float = 0.2) -> DataFrame:
     """Add ``split``: 'test' for about ``test_fraction`` of rows, 'train' for the rest."""
-    columns = columns or df.columns
     cut = int(round(test_fraction * SPLIT_BUCKETS))
     return df.withColumn(
-        "split", F.when(split_bucket(columns, seed) < cut, F.lit("test")).otherwise(F.lit("train")))
+        "split", F.when(split_bucket(df.columns, seed) < cut, F.lit("test")).otherwise(F.lit("train")))
 
 
-def train_test(df: DataFrame, seed: int = 42, test_fraction: float = 0.2,
-               columns: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+def train_test(df: DataFrame, seed: int = 42,
+               test_fraction: float = 0.2) -> tuple[DataFrame, DataFrame]:
     """The training and test rows of ``with_split``, without the split column."""
-    marked = with_split(df, seed, test_fraction, columns)
+    marked = with_split(df, seed, test_fraction)
     keep = df.columns
     return (marked.where(F.col("split") == "train").select(*keep),
             marked.where(F.col("split") == "test").select(*keep))
 
 
+def train_test_by_time(df: DataFrame, test_fraction: float = 0.2
+                       ) -> tuple[DataFrame, DataFrame]:
+    """Trips that ended before a cut in time for training, trips that began after it for the test.
+
+    The cut leaves about ``test_fraction`` of the pickups after it. Trips under way at the cut
+    belong to neither side: their durations are not known yet, and they began before it.
+    """
+    cut = df.agg(F.percentile_approx(PICKUP, 1 - test_fraction, 10_000)).scalar()
+    return df.where(F.col(DROPOFF) < cut), df.where(F.col(PICKUP) >= cut)
+
+
 def category_index_mapping(df: DataFrame, categories: list[str] | None = None) -> DataFrame:
     """Index of each category value by falling count (ties in text order), plus index k.
 

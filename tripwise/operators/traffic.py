@@ -1,9 +1,9 @@
 """Recent-traffic features per pickup zone, for a duration model of temporal patterns.
 
-Time is cut into windows of ``minutes`` of pickup wall-clock time. For every (zone, window)
-the features describe earlier windows only: trip counts and mean durations 1, 2 and 4 windows
-back and one week back. A trip never sees its own window, so the features are known when the
-trip starts.
+Wall-clock time is cut into windows of ``minutes``. For every (zone, window) the features
+describe the trips from that zone that ended 1, 2 and 4 windows earlier and one week earlier:
+their count and mean duration. Trips still under way have no known duration and play no part, so
+the features are known when a trip starts.
 
 The lagged values come from one aggregation: each (zone, window) summary is emitted once per
 lag, keyed by the window it describes, and a single grouping pivots the lags into columns. No
@@ -15,14 +15,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripwise.schemas import LABEL, PICKUP
+from tripwise.schemas import DROPOFF, LABEL, PICKUP
 
 WEEK_MINUTES = 7 * 24 * 60
 
 
-def window_index(minutes: int, pickup: str = PICKUP) -> Column:
-    """Whole windows since the epoch of the pickup wall-clock time."""
-    return F.floor(F.unix_timestamp(F.col(pickup)) / F.lit(minutes * 60)).cast("bigint")
+def window_index(minutes: int, time: str = PICKUP) -> Column:
+    """Whole windows since the epoch of a wall-clock time."""
+    return F.floor(F.unix_timestamp(F.col(time)) / F.lit(minutes * 60)).cast("bigint")
 
 
 def lag_names(minutes: int) -> list[tuple[str, int]]:
@@ -32,8 +32,8 @@ def lag_names(minutes: int) -> list[tuple[str, int]]:
 
 def traffic_features(silver: DataFrame, minutes: int = 15, zone: str = "PULocationID"
                      ) -> DataFrame:
-    """Per (zone, window): lagged trip counts and mean durations of earlier windows."""
-    per_window = silver.groupBy(zone, window_index(minutes).alias("window")).agg(
+    """Per (zone, window): counts and mean durations of the trips that ended in earlier ones."""
+    per_window = silver.groupBy(zone, window_index(minutes, DROPOFF).alias("window")).agg(
         F.count(F.lit(1)).alias("trips"), F.avg(LABEL).alias("mean_duration"))
     lags = lag_names(minutes)
     shifted = per_window.select(
@@ -56,22 +56,19 @@ def feature_columns(minutes: int = 15) -> list[str]:
             for c in (f"trips_lag_{name}", f"duration_lag_{name}")]
 
 
-def with_traffic(silver: DataFrame, minutes: int = 15, zone: str = "PULocationID"
+def with_traffic(trips: DataFrame, minutes: int = 15, zone: str = "PULocationID"
                  ) -> DataFrame:
-    """Silver trips with the traffic features of their zone and window.
+    """Trips with the traffic features of their zone and pickup window.
 
     Windows with no earlier traffic get 0 trips and a duration of -1 (a value trees can split
     on), since the model's assembler accepts no nulls.
     """
-    features = traffic_features(silver, minutes, zone)
-    keyed = silver.withColumn("window", window_index(minutes))
-    joined = keyed.join(features, [zone, "window"], "left")
-    fills = {}
-    for c in feature_columns(minutes):
-        fills[c] = 0 if c.startswith("trips") else -1.0
-    out = joined.fillna(fills)
-    return out.select(*silver.columns, *[F.col(c).cast("double").alias(c)
-                                         for c in feature_columns(minutes)])
+    features = traffic_features(trips, minutes, zone)
+    joined = trips.withColumn("window", window_index(minutes)).join(
+        features, [zone, "window"], "left")
+    return joined.select(*trips.columns, *[
+        F.coalesce(F.col(c), F.lit(0 if c.startswith("trips") else -1)).cast("double").alias(c)
+        for c in feature_columns(minutes)])
 
 
 def zone_traffic(silver: DataFrame, minutes: int = 15, zone: str = "PULocationID") -> DataFrame:

@@ -19,7 +19,8 @@ from tripwise.operators.model import (
     save_version,
 )
 from tripwise.plans.inputs import silver
-from tripwise.schemas import DEFAULT_MODEL_VERSION, LABEL, PRETRIP_NUMERIC_FEATURES
+from tripwise.schemas import (CATEGORY_FEATURES, DEFAULT_MODEL_VERSION, DROPOFF, LABEL, PICKUP,
+                              PRETRIP_NUMERIC_FEATURES)
 from tripwise.sources.sinks import read_back, write_parquet
 from tripwise.workspace import ensure_checkpoint_dir, output_path, path_exists
 
@@ -35,16 +36,20 @@ def train_and_save(
     settings: ModelSettings = DEFAULT_SETTINGS,
     version: str = DEFAULT_MODEL_VERSION,
     seed: int = 42,
-    split_columns: list[str] | None = None,
 ) -> tuple[PipelineModel, dict]:
-    """Split, fit on the training rows, save (replacing), and evaluate on the test rows.
+    """Split, fit on the training rows, save (replacing), and evaluate on the test rows."""
+    return fit_and_save(*features.train_test(silver_rows, seed=seed), path, settings, version)
+
+
+def fit_and_save(train: DataFrame, test: DataFrame, path: str, settings: ModelSettings,
+                 version: str = DEFAULT_MODEL_VERSION) -> tuple[PipelineModel, dict]:
+    """Fit on ``train``, save (replacing), and evaluate on ``test``.
 
     Returns the fitted model and a dict with train_rows, test_rows, rmse, mae, r2 and
     model_version.
     """
-    spark = silver_rows.sparkSession
+    spark = train.sparkSession
     ensure_checkpoint_dir(spark)
-    train, test = features.train_test(silver_rows, seed=seed, columns=split_columns)
     model = fit_model(train, settings)
     save_model(model, path)
     save_version(spark, path, version)
@@ -163,17 +168,20 @@ def score_silver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def sequence_duration_model(spark: SparkSession, data_dir: str, minutes: int = 15) -> DataFrame:
     """Duration model on pre-trip inputs plus recent traffic in the pickup zone.
 
-    Traffic features (counts and mean durations of the previous windows and of the same window
-    a week earlier) come from ``operators.traffic``; trips are split as in the default model
-    and the same boosted-tree settings are used, so the metrics compare directly with the
-    pre-trip model's. The model is saved apart from the others.
+    Traffic features (counts and mean durations of the trips that ended in the previous windows
+    and a week earlier) come from ``operators.traffic``. The model learns from trips that ended
+    before a cut in time and is tested on those that began after it. The inputs are written out
+    once, since the fit and the evaluation both read them. The model is saved apart from the
+    others.
     """
-    base = silver(spark, data_dir)
-    rows = traffic.with_traffic(base, minutes)
+    trips = silver(spark, data_dir).select(
+        PICKUP, DROPOFF, "PULocationID", *PRETRIP_NUMERIC_FEATURES, *CATEGORY_FEATURES, LABEL)
+    inputs = output_path(spark, data_dir, "sequence_inputs")
+    write_parquet(traffic.with_traffic(trips, minutes), inputs)
+    train, test = features.train_test_by_time(read_back(spark, inputs))
     settings = ModelSettings(
         numeric=tuple(PRETRIP_NUMERIC_FEATURES + traffic.feature_columns(minutes)))
-    path = model_path(spark, data_dir, "sequence_duration")
-    _, row = train_and_save(rows, path, settings, split_columns=base.columns)
+    _, row = fit_and_save(train, test, model_path(spark, data_dir, "sequence_duration"), settings)
     cols = ["train_rows", "test_rows", "rmse", "mae", "r2"]
     return _metrics_frame(spark, row, cols, "train_rows bigint, test_rows bigint, rmse double, "
                                             "mae double, r2 double")

@@ -83,14 +83,19 @@ UNION ALL SELECT 'calendar', count(*) FILTER (WHERE
 # Compaction changes no row: the stored trips, every column in declared order.
 COMPACT_PARQUET_SQL = f"SELECT {RAW_COLUMN_LIST_SQL} FROM trip_records"
 
-# Per pickup zone and 15-minute window: trips, mean duration, and the same figures for the
-# windows 1, 2 and 4 back and one week (672 windows) back.
+# Per pickup zone and 15-minute window: trips, mean duration, and the same figures of the trips
+# that ended 1, 2 and 4 windows earlier and one week (672 windows) earlier.
 _LAGS = [("1", 1), ("2", 2), ("4", 4), ("week", 672)]
 ZONE_TRAFFIC_FEATURES_SQL = f"""{_W},
 per_window AS (
   SELECT PULocationID, CAST(floor(epoch(tpep_pickup_datetime) / 900) AS BIGINT) AS w,
          count(*) AS trips, avg(trip_duration) AS mean_duration
   FROM silver GROUP BY 1, 2
+),
+ended AS (
+  SELECT PULocationID, CAST(floor(epoch(tpep_dropoff_datetime) / 900) AS BIGINT) AS w,
+         count(*) AS trips, avg(trip_duration) AS mean_duration
+  FROM silver GROUP BY 1, 2
 )
 SELECT p.PULocationID,
        TIMESTAMP '1970-01-01 00:00:00' + to_seconds(p.w * 900) AS window_start,
@@ -98,6 +103,6 @@ SELECT p.PULocationID,
        {", ".join(f"l{n}.trips AS trips_lag_{n}, l{n}.mean_duration AS duration_lag_{n}"
                   for n, _ in _LAGS)}
 FROM per_window p
-{chr(10).join(f"LEFT JOIN per_window l{n} ON l{n}.PULocationID = p.PULocationID "
+{chr(10).join(f"LEFT JOIN ended l{n} ON l{n}.PULocationID = p.PULocationID "
               f"AND l{n}.w = p.w - {back}" for n, back in _LAGS)}
 """
