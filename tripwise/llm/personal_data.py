@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripwise.llm.label_model import ABSTAIN, NO, YES, fit_label_model, fit_linear, sigmoid
+from tripwise.llm.storage import stored
 from tripwise.llm.text import text_of
 
 KINDS = ("email", "ip", "card", "phone")
@@ -137,12 +138,17 @@ def fit_spans(candidates: DataFrame) -> SpanClassifier:
 
 
 def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with ``spans``: an array of ``start, kind, end`` in order, kinds by name.
+    """``docs`` with ``spans``, as :func:`judge_candidates` gives them."""
+    return judge_candidates(stored(find_candidates(docs, text), "personal-data"))
 
-    Kinds are those of ``KINDS`` and ``other`` for what the classifier adds.
+
+def judge_candidates(candidates: DataFrame) -> DataFrame:
+    """Rows of :func:`find_candidates` with ``spans``: ``start, kind, end`` in order, kinds by name.
+
+    Kinds are those of ``KINDS`` and ``other`` for what the classifier adds. The candidates are
+    read twice, to fit and to judge: store them first, so that the patterns run over the texts once.
     """
-    candidates = find_candidates(docs, text)
-    model = fit_spans(find_candidates(docs.select(text), text))
+    model = fit_spans(candidates)
     extra = F.transform(F.filter("_wide", model.accepts), lambda s: F.struct(
         s["start"].alias("start"), F.lit(len(KINDS)).alias("kind"), s["end"].alias("end")))
     names = F.array(*[F.lit(k) for k in (*KINDS, "other")])

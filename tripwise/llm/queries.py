@@ -22,7 +22,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and digests of the personal data in every document."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    found = personal_data.find_personal_data(docs)
+    found = personal_data.judge_candidates(stored(
+        personal_data.find_candidates(docs).drop("text"), "personal-data"))
 
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(
