@@ -35,8 +35,10 @@ PATTERNS = {
 #: Cue words before personal data and credentials.
 CUES = ("token password passwd secret key login contact phone tel mobile fax email mail card "
         "account iban address call").split()
-WIDE = ("(?<![A-Za-z0-9])(?:[0-9A-Fa-f]{12,}+|\\(?[0-9]{3}\\)?[ .-][0-9]{3}[ .-][0-9]{4}"
-        "|[A-Za-z0-9._-]{1,64}+ ?[(\\[]at[)\\]] ?[A-Za-z0-9.-]{1,64}+)(?![A-Za-z0-9])")
+_NUMBERS = "[0-9A-Fa-f]{12,}+|\\(?[0-9]{3}\\)?[ .-][0-9]{3}[ .-][0-9]{4}"
+_SPELLED = "[A-Za-z0-9._-]{1,64}+ ?[(\\[]at[)\\]] ?[A-Za-z0-9.-]{1,64}+"
+WIDE, WIDE_NUMBERS = (f"(?<![A-Za-z0-9])(?:{p})(?![A-Za-z0-9])" for p in (
+    f"{_NUMBERS}|{_SPELLED}", _NUMBERS))
 _SPAN = "array<struct<start:int,end:int,match:string,before:string>>"
 CONTEXT = 24
 
@@ -76,12 +78,24 @@ def _checked(kind: str) -> Column:
         s["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind"), s["end"].alias("end")))
 
 
+def _matches(kind: str, pattern: str, t: Column) -> Column:
+    """All matches; slow patterns run only where the text has a sign that they cannot do without."""
+    found = F.regexp_extract_all(t, F.lit(pattern), F.lit(0))
+    if kind in ("email", "phone"):
+        sign = F.lit("@" if kind == "email" else "+")
+        return F.when(F.contains(t, sign), found).otherwise(F.array().cast("array<string>"))
+    if kind == "wide":
+        spelled = F.contains(t, F.lit("(at")) | F.contains(t, F.lit("[at"))
+        return F.when(spelled, found).otherwise(
+            F.regexp_extract_all(t, F.lit(WIDE_NUMBERS), F.lit(0)))
+    return found
+
+
 def find_candidates(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with ``_base`` (valid strict spans with ``kind``, in order) and ``_wide``."""
     t = text_of(text)
     patterns = {**PATTERNS, "wide": WIDE}
-    out = docs.select("*", *[F.regexp_extract_all(t, F.lit(p), F.lit(0)).alias(f"_m_{k}")
-                             for k, p in patterns.items()])
+    out = docs.select("*", *[_matches(k, p, t).alias(f"_m_{k}") for k, p in patterns.items()])
     out = out.select("*", *[F.when(F.size(f"_m_{k}") > 0, F.split(t, p, -1)).alias(f"_g_{k}")
                             for k, p in patterns.items()])
     out = out.select("*", *[_located(F.col(f"_m_{k}"), F.col(f"_g_{k}")).alias(f"_s_{k}")
