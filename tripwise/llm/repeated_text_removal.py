@@ -148,13 +148,13 @@ class SuffixIndexes:
             _scan, "node long, around long, low int, high int, settled boolean, open boolean")
 
 
-def _string_hashes(buckets: int):
+def _string_hashes(buckets: int, column: str):
     """The hashes of the strings at the open places of each text, packed by bucket."""
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for node, text, places in zip(batch["node"], batch["text"], batch["places"]):
+            for node, text, places in zip(batch["_node"], batch[column], batch["_places"]):
                 data = text.encode("utf-8")
                 table = np.array([(p["around"], p["low"], p["high"]) for p in places], np.int64)
                 table = table[np.argsort(table[:, 1])]
@@ -194,8 +194,13 @@ def _equal_strings(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"node": nodes[entry[first]], "low": start[first], "high": start[last]})
 
 
-def repeated_runs(texts: DataFrame, batches: int = BATCHES) -> DataFrame:
-    """``node, low, high``: runs of byte places where a string starts that occurs elsewhere."""
+def repeated_runs(keyed: DataFrame, text: str, batches: int = BATCHES) -> DataFrame:
+    """``node, low, high``: runs of byte places where a string starts that occurs elsewhere.
+
+    ``keyed`` has the texts' hashes in ``_node``. All its columns go through the second pass, so that
+    a caller who joins the runs to ``keyed`` by ``_node`` shares that shuffle of the texts.
+    """
+    texts = keyed.select(F.col("_node").alias("node"), F.coalesce(text, F.lit("")).alias("text"))
     buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     index, found = SuffixIndexes(buckets), []
     for i in range(batches):
@@ -203,10 +208,10 @@ def repeated_runs(texts: DataFrame, batches: int = BATCHES) -> DataFrame:
             F.pmod("node", F.lit(batches)) == i), i == batches - 1), "suffix-scan"))
     found = reduce(DataFrame.union, found)
     settled = found.where("settled").select("node", "low", "high")
-    places = found.where("open").groupBy("node").agg(
-        F.collect_set(F.struct("around", "low", "high")).alias("places"))
-    strings = texts.join(places, "node").mapInPandas(
-        _string_hashes(buckets),
+    places = found.where("open").groupBy(F.col("node").alias("_node")).agg(
+        F.collect_set(F.struct("around", "low", "high")).alias("_places"))
+    strings = keyed.join(places, "_node").mapInPandas(
+        _string_hashes(buckets, text),
         "bucket long, nodes binary, lows binary, sizes binary, hashes binary")
     return settled.union(strings.groupBy("bucket").applyInPandas(_equal_strings, _RUN))
 
@@ -232,9 +237,7 @@ def without_runs(text: str | None, runs) -> tuple[int, int, int, bytes]:
 def remove_repeated(docs: DataFrame, text: str = "text", batches: int = BATCHES) -> DataFrame:
     """``docs`` with the struct ``rest``: ``n_bytes, n_removed, n_spans, kept`` (bytes)."""
     keyed = docs.withColumn("_node", F.xxhash64(F.coalesce(text, F.lit(""))))
-    runs = repeated_runs(keyed.select(F.col("_node").alias("node"), F.coalesce(
-        text, F.lit("")).alias("text")), batches)
-    runs = runs.groupBy(F.col("node").alias("_node")).agg(
+    runs = repeated_runs(keyed, text, batches).groupBy(F.col("node").alias("_node")).agg(
         F.collect_set(F.struct("low", "high")).alias("_runs"))
 
     @F.pandas_udf("struct<n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept:binary>")
