@@ -133,6 +133,16 @@ def test_mix_meets_targets(spark):
         mixing.mix_sources(docs.repartition(7)).select("doc_id", "_copies"))
 
 
+@pytest.mark.parametrize("sizes, targets", [
+    ([100] * 6, [50, 100, 150] * 2), ([100, 200, 300], [100, 200, 300]),
+    ([10, 100, 300], [30, 152, 228])])
+def test_mix_targets_when_sources_tie(spark, sizes, targets):
+    table = spark.createDataFrame([(f"s{i}", n) for i, n in enumerate(sizes)],
+                                  "source string, _size long")
+    found = {r["source"]: r["target"] for r in mixing.source_targets(table).collect()}
+    assert [found[f"s{i}"] for i in range(len(sizes))] == pytest.approx(targets)
+
+
 def test_toxicity_learns_from_labels(spark):
     rng = random.Random(9)
     rows = [(i, " ".join(rng.choice(WORDS) for _ in range(40)) + (" vilewordish vilewordly"

@@ -28,7 +28,8 @@ def source_targets(sizes: DataFrame, source: str = "source", size: str = "_size"
 
     A source is full if its limit is reached before the common level L of words per weight; the
     others get L times their weight. L follows from the running sums over the sources in order
-    of limit per weight. The windows run over one row for each source.
+    of limit per weight, at the first source that is not full. The windows run over one row for
+    each source.
     """
     table = sizes.groupBy(F.col(source).alias("source")).agg(F.sum(size).alias("source_size"))
     in_order = Window.orderBy(F.col("source").asc_nulls_last())
@@ -42,9 +43,9 @@ def source_targets(sizes: DataFrame, source: str = "source", size: str = "_size"
     level = (F.sum("source_size").over(everything)
              - F.coalesce(F.sum(limit).over(before), F.lit(0.0))) / (
         F.sum("w").over(everything) - F.coalesce(F.sum("w").over(before), F.lit(0.0)))
-    table = table.withColumn("level", level)
+    table = table.withColumn("level", level).withColumn("place", F.row_number().over(filling))
     reached = F.min(F.when(F.col("level") <= F.col("per_weight"), F.struct(
-        "per_weight", "level"))).over(everything)["level"]
+        "place", "level"))).over(everything)["level"]
     return table.select("source", "source_size",
                         F.least(limit, reached * F.col("w")).alias("target"))
 
