@@ -183,6 +183,19 @@ def test_page_text_without_an_article_uses_stop_words():
     assert html_text.main_text(page) == f"{text.strip()}\nShort end."
 
 
+def test_page_text_judges_blocks_inside_and_outside_an_article():
+    text = "This is the story of a town that was on the river and of the people who lived in it. " * 3
+    text, links = text.strip(), "<ul><li><a href=x>More links here</a></ul>"
+    page = f"<div class='post-meta'>By X</div><div><p>{text}</p><p>Short end.</p></div>"
+    assert html_text.main_text(page) == f"By X\n{text}\nShort end."
+    page = f"<h1>Head</h1><article><p>{text}</p>{links}<p>Label</p>{links}<p>End</p></article><p>Map"
+    assert html_text.main_text(page) == f"Head\n{text}\nEnd"
+    assert html_text.main_text(f"<article><p>One</p><p>Two</p>{links}</article>") == "One\nTwo"
+    words = "Река течёт через старый город мимо высоких каменных домов, садов, лавок, мостов. "
+    page = f"<article>{links}<p>{words}</p>{links}</article>"
+    assert html_text.main_text(page) == words.strip()
+
+
 def test_empty_tables(spark, scratch_dir):
     empty = spark.createDataFrame([], "doc_id long, text string, source string")
     empty.write.parquet(f"{scratch_dir}/documents.parquet")

@@ -1,10 +1,10 @@
 """Main text of web pages by two passes of block rules.
 
-A page is cut into blocks at its block elements. The first pass decides each block by the
-element it stands in, its share of linked text, its length and its share of stop words; short
-blocks can stay undecided. The second pass gives those the label of the nearest decided
-neighbours. Blocks in menus, page headers, footers, side bars, notices, adverts, forms and reader
-comments never belong to the text.
+A page is cut into blocks at its block elements. The first pass decides each block by its share
+of linked text, its length and its share of stop words; short blocks stay undecided. Standing in
+an article or in an element named like one speaks for a block, but does not decide it. The second
+pass decides the others by their neighbours. Blocks in menus, page headers, footers, side bars,
+notices, adverts, forms and reader comments never belong to the text.
 
 Null and empty pages give the empty text. Pages are split over tasks by Spark; each is parsed
 on its own.
@@ -53,6 +53,8 @@ LINKED_SHARE = 0.5
 SHORT_CHARS = 70
 LONG_CHARS = 200
 STOP_LOW, STOP_HIGH = 0.15, 0.30
+#: With a smaller share on the whole page its language is taken as unknown, and length decides.
+STOP_KNOWN = 0.03
 
 GOOD, BAD, OPEN = 1, 0, None
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -149,18 +151,22 @@ class _Blocks(HTMLParser):
                 self.linked += len(data.strip())
 
 
-def _first_label(text: str, linked: int, in_main: bool, heading: bool, has_main: bool):
+def _stop_words(text: str) -> tuple[int, int]:
+    """How many words are stop words, and how many there are."""
+    words = _WORDS.findall(text.lower())
+    return sum(w in STOP_WORDS for w in words), len(words)
+
+
+def _first_label(text: str, linked: int, in_main: bool, heading: bool, share: float):
     if linked > LINKED_SHARE * len(text):
         return BAD
-    if has_main:
-        return GOOD if in_main else BAD
     if heading or len(text) < SHORT_CHARS:
         return OPEN
-    words = _WORDS.findall(text.lower())
-    share = sum(w in STOP_WORDS for w in words) / max(1, len(words))
     if share >= STOP_HIGH or (share >= STOP_LOW and len(text) >= LONG_CHARS):
         return GOOD
-    return OPEN if share >= STOP_LOW or len(text) >= LONG_CHARS else BAD
+    if share >= STOP_LOW or len(text) >= LONG_CHARS:
+        return GOOD if in_main else OPEN
+    return OPEN if in_main else BAD
 
 
 def main_text(html: str | None) -> str:
@@ -170,34 +176,48 @@ def main_text(html: str | None) -> str:
     parser.close()
     parser.flush()
     blocks = parser.blocks
-    has_main = any(b[2] for b in blocks)
-    labels = [_first_label(*b, has_main) for b in blocks]
+    counts = [_stop_words(b[0]) for b in blocks]
+    known = sum(c[0] for c in counts) >= STOP_KNOWN * sum(c[1] for c in counts)
+    labels = [_first_label(*b, stops / max(1, words) if known else STOP_LOW)
+              for b, (stops, words) in zip(blocks, counts)]
     return "\n".join(b[0] for b, keep in zip(blocks, _settle(labels, blocks)) if keep)
 
 
+def _nearest(labels: list, counts: list[bool]) -> tuple[list, list]:
+    """For each block the places of the nearest decided blocks above and below that count."""
+    n = len(labels)
+    before, after = [None] * n, [None] * n
+    for out, places in ((before, range(n)), (after, reversed(range(n)))):
+        last = None
+        for i in places:
+            out[i] = last
+            last = i if labels[i] is not None and counts[i] else last
+    return before, after
+
+
 def _settle(labels: list, blocks: list) -> list[bool]:
     """Second pass: undecided blocks take the label of the nearest decided neighbours.
 
     If they differ, the nearer one counts; at equal distance the one above, and for a
     heading the one below.
     A page without any decided block keeps what is undecided.
+
+    Where an article holds good text, its undecided blocks go only if they stand between two bad
+    ones, and those outside it, except headings, have only neighbours outside; without any, they go.
+    An article without good text keeps what is undecided.
     """
-    n = len(labels)
-    before, after = [None] * n, [None] * n
-    last = None
-    for i in range(n):
-        before[i] = last
-        last = i if labels[i] is not None else last
-    last = None
-    for i in reversed(range(n)):
-        after[i] = last
-        last = i if labels[i] is not None else last
+    marked = any(b[2] and label == GOOD for b, label in zip(blocks, labels))
+    everywhere = _nearest(labels, [True] * len(labels))
+    outside = _nearest(labels, [not b[2] for b in blocks]) if marked else everywhere
     out = []
     for i, label in enumerate(labels):
-        if label is None:
+        if label is None and blocks[i][2]:
+            label = BAD if marked and labels[max(0, i - 1):i + 2] == [BAD, OPEN, BAD] else GOOD
+        elif label is None:
+            before, after = everywhere if blocks[i][3] else outside
             a, b = before[i], after[i]
             if a is None and b is None:
-                label = GOOD
+                label = BAD if marked else GOOD
             elif a is None or b is None:
                 label = labels[b if a is None else a]
             else:
