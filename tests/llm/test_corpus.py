@@ -196,6 +196,22 @@ def test_page_text_judges_blocks_inside_and_outside_an_article():
     assert html_text.main_text(page) == words.strip()
 
 
+@pytest.mark.parametrize("wrapper", [
+    "div class='content-sidebar-wrap'", "div class='has-sidebar'", "form id='page'",
+    "div class='search-open'"])
+def test_page_text_inside_a_wrapper(wrapper):
+    text = "This is the story of a town that was on the river and of the people who lived in it. " * 3
+    text, end = text.strip(), wrapper.split()[0]
+    around = f"<div class='sidebar'><p>{text}</p></div><form><p>Your name</p></form>"
+    notes = f"<div id='comments'><article><p>{text}</p></article></div>"
+    for tag in ("article", "main"):
+        page = f"<p>Site</p><{wrapper}><{tag}><p>{text}</p>{around}</{tag}>{around}{notes}</{end}>"
+        assert html_text.main_text(page).removeprefix("Site\n") == text
+    assert html_text.main_text(f"<{wrapper}><article><p>Short</p></article></{end}>") == "Short"
+    if "search" not in wrapper:
+        assert html_text.main_text(f"<{wrapper}><p>{text}</p>{around}</{end}>") == text
+
+
 def test_empty_tables(spark, scratch_dir):
     empty = spark.createDataFrame([], "doc_id long, text string, source string")
     empty.write.parquet(f"{scratch_dir}/documents.parquet")

@@ -4,7 +4,11 @@ A page is cut into blocks at its block elements. The first pass decides each blo
 of linked text, its length and its share of stop words; short blocks stay undecided. Standing in
 an article or in an element named like one speaks for a block, but does not decide it. The second
 pass decides the others by their neighbours. Blocks in menus, page headers, footers, side bars,
-notices, adverts, forms and reader comments never belong to the text.
+notices, adverts, forms and reader comments do not belong to the text.
+
+Forms and names such as ``has-sidebar`` can also stand around a whole article. Their blocks are
+therefore kept apart by how many such wrappers they stand in, and the text is taken from the
+outermost depth that holds main content.
 
 Null and empty pages give the empty text. Pages are split over tasks by Spark; each is parsed
 on its own.
@@ -13,8 +17,10 @@ on its own.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -27,9 +33,10 @@ BLOCK_TAGS = frozenset(
 VOID_TAGS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split())
 DROPPED_TAGS = frozenset(
-    "aside button dialog footer form head iframe menu nav noscript object option script select "
+    "aside button dialog footer head iframe menu nav noscript object option script select "
     "style svg template textarea title".split())
 MAIN_TAGS = frozenset(["article", "main"])
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 DROPPED_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
     "search toolbar".split())
@@ -40,6 +47,8 @@ DROPPED_NAMES = frozenset(
     "newsletter notice notices pagination popup promo promoted recommended related search share "
     "sharing sidebar signup skip social sponsor sponsored subscribe tags teaser toolbar widget"
     .split())
+#: Those that also name the layout around an article.
+LAYOUT_NAMES = frozenset("ads banner nav navbar sidebar".split())
 MAIN_NAMES = frozenset("article articlebody content entry main post story".split())
 #: Frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -62,31 +71,66 @@ _WORDS = re.compile(r"[^\W\d_]+")
 
 
 def _kind(tag: str, attrs: list, in_main: bool) -> str | None:
-    """``drop``, ``main`` or None for what an element holds."""
+    """What an element holds.
+
+    ``drop``: nothing of the text; ``apart``: nothing, unless an article stands in it; ``wrap``:
+    nothing, unless the page has no text outside; ``article`` or ``main``: the text.
+    """
     if tag in DROPPED_TAGS or (tag == "header" and not in_main):
         return "drop"
     found = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "hidden")}
-    if "hidden" in found or found.get("role", "").lower() in DROPPED_ROLES:
+    role = found.get("role", "").lower()
+    if "hidden" in found or role in DROPPED_ROLES and not (tag == role == "form"):
         return "drop"
-    if tag in MAIN_TAGS or found.get("role", "").lower() == "main":
-        return "main"
+    if tag in MAIN_TAGS or role == "main":
+        return "article" if tag == "article" and role != "main" else "main"
     if tag in ("body", "html"):
         return None
     names = {p.lower() for p in _NAME_PARTS.findall(
         f"{found.get('class', '')} {found.get('id', '')}")}
     if names & DROPPED_NAMES:
-        return "drop"
-    return "main" if tag in ("div", "section", "td") and names & MAIN_NAMES else None
+        layout = tag in BLOCK_TAGS and not names & DROPPED_NAMES - LAYOUT_NAMES
+        return "wrap" if layout else "apart"
+    if tag == "form":
+        return "wrap"
+    return "named" if tag in ("div", "section", "td") and names & MAIN_NAMES else None
+
+
+class _Place(NamedTuple):
+    """Where a text stands. ``in_main`` counts from the innermost wrapper on."""
+
+    dropped: bool = False
+    apart: bool = False
+    in_main: bool = False
+    depth: int = 0
+    link: bool = False
+    heading: bool = False
+
+    def inside(self, tag: str, kind: str | None) -> _Place:
+        if kind == "drop":
+            return self._replace(dropped=True)
+        if kind in ("apart", "wrap"):
+            return self._replace(apart=self.apart or kind == "apart", in_main=False,
+                                 depth=self.depth + 1)
+        if kind == "main":
+            return self._replace(apart=False, in_main=True, depth=0)
+        if kind == "article":
+            return self._replace(apart=False, in_main=True)
+        if kind == "named":
+            return self._replace(in_main=True)
+        if tag == "a":
+            return self._replace(link=True)
+        return self._replace(heading=True) if tag in HEADING_TAGS else self
 
 
 class _Blocks(HTMLParser):
-    """Collects (text, linked characters, is in main, is heading) of every block to judge."""
+    """Collects (text, linked characters, is in main, is heading, depth) of every block to judge."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, bool, bool]] = []
-        self.stack: list[tuple[str, str | None]] = []
-        self.dropped = self.main = self.links = self.headings = 0
+        self.blocks: list[tuple[str, int, bool, bool, int]] = []
+        self.stack: list[tuple[str, _Place]] = []
+        self.place = _Place()
         self.parts: list[str] = []
         self.linked = 0
 
@@ -94,20 +138,14 @@ class _Blocks(HTMLParser):
         if self.parts:
             text = " ".join("".join(self.parts).split())
             if text:
-                self.blocks.append((text, self.linked, self.main > 0, self.headings > 0))
+                self.blocks.append((text, self.linked, self.place.in_main, self.place.heading,
+                                    self.place.depth))
             self.parts = []
         self.linked = 0
 
-    def _count(self, tag: str, kind: str | None, by: int):
-        self.dropped += by * (kind == "drop")
-        self.main += by * (kind == "main")
-        self.links += by * (tag == "a")
-        self.headings += by * (tag in ("h1", "h2", "h3", "h4", "h5", "h6"))
-
     def _close(self, tag: str):
         while self.stack:
-            name, kind = self.stack.pop()
-            self._count(name, kind, -1)
+            name, self.place = self.stack.pop()
             if name == tag:
                 return
 
@@ -120,9 +158,8 @@ class _Blocks(HTMLParser):
             for name in self._implied(tag):
                 self._close(name)
         if tag not in VOID_TAGS:
-            kind = _kind(tag, attrs, self.main > 0)
-            self.stack.append((tag, kind))
-            self._count(tag, kind, 1)
+            self.stack.append((tag, self.place))
+            self.place = self.place.inside(tag, _kind(tag, attrs, self.place.in_main))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -131,7 +168,7 @@ class _Blocks(HTMLParser):
         """Elements that this start tag ends: an open paragraph, or the item before it."""
         if tag == "body":
             return [name for name, _ in self.stack if name == "head"]
-        for name, kind in reversed(self.stack):
+        for name, _ in reversed(self.stack):
             if name == "p" or (name == tag and tag in ("li", "dt", "dd", "tr", "td", "th")):
                 return [name]
             if name in BLOCK_TAGS:
@@ -145,9 +182,9 @@ class _Blocks(HTMLParser):
             self._close(tag)
 
     def handle_data(self, data):
-        if not self.dropped:
+        if not (self.place.dropped or self.place.apart):
             self.parts.append(data)
-            if self.links:
+            if self.place.link:
                 self.linked += len(data.strip())
 
 
@@ -178,11 +215,34 @@ def main_text(html: str | None) -> str:
     blocks = parser.blocks
     counts = [_stop_words(b[0]) for b in blocks]
     known = sum(c[0] for c in counts) >= STOP_KNOWN * sum(c[1] for c in counts)
-    labels = [_first_label(*b, stops / max(1, words) if known else STOP_LOW)
+    labels = [_first_label(*b[:4], stops / max(1, words) if known else STOP_LOW)
               for b, (stops, words) in zip(blocks, counts)]
+    depth = _text_depth(labels, blocks)
+    labels = [label for label, b in zip(labels, blocks) if b[4] <= depth]
+    blocks = [b for b in blocks if b[4] <= depth]
     return "\n".join(b[0] for b, keep in zip(blocks, _settle(labels, blocks)) if keep)
 
 
+def _text_depth(labels: list, blocks: list) -> int:
+    """In how many wrappers the main text stands.
+
+    That is the least depth with good text in an article, unless there is more good text outside;
+    without good text, the least depth with an article or else with anything but links.
+    """
+    good, in_main = Counter(), Counter()
+    for label, (text, _, main, _, depth) in zip(labels, blocks):
+        if label == GOOD:
+            good[depth] += len(text)
+            in_main[depth] += len(text) * main
+    if good:
+        first = min(good)
+        marked = min((d for d, n in in_main.items() if n), default=first)
+        return marked if in_main[marked] > sum(
+            n for d, n in good.items() if d < marked) else first
+    left = [b for label, b in zip(labels, blocks) if label != BAD]
+    return min((b[4] for b in left if b[2]), default=min((b[4] for b in left), default=0))
+
+
 def _nearest(labels: list, counts: list[bool]) -> tuple[list, list]:
     """For each block the places of the nearest decided blocks above and below that count."""
     n = len(labels)
