@@ -114,6 +114,15 @@ def test_license_search_bears_small_edits():
     assert exact == [] and [(x[0], x[1]) for x in fuzzy] == [("apache", 2)]
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("Licensed under the MIT License", []), ("Licensed under CC BY-NC 4", ["cc-by-nc"]),
+    ("Licensed under CC BY-SA 4", ["cc-by-sa"]), ("licensed under the bsd license", ["bsd"]),
+    ("Licensed under the GNU Leser General Public License", ["lgpl"]),
+    ("Licensed under the Apache License leased under the MIT Licence", ["apache", "mit"])])
+def test_license_search_keeps_the_closest_license_at_a_place(text, labels):
+    assert [x[0] for x in licenses.NoticeFinder().scan(text)[2]] == labels
+
+
 def test_quality_statistics_match_plain_version(docs):
     found = rows_of(quality.text_statistics(docs).select("doc_id", *quality.STATS[:5]))
     assert found == {k: plain.quality(t) for k, t in texts_of(docs).items()}

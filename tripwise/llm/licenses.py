@@ -3,7 +3,8 @@
 Exact notices are places where the words of a phrase stand next to each other. The fuzzy search
 looks for longer notices with up to ``k`` edits: a notice cut into ``k + 1`` parts keeps one part
 whole, so exact searches for the parts find every candidate place, and bounded-error matching
-around each candidate checks the edits and gives the span.
+around each candidate checks the edits and gives the span. Some notices differ by no more than
+``k`` edits, so of different licenses found at one place only the closest counts.
 
 Texts are lower-cased in A-Z and read as words of ASCII letters and digits and any other
 characters beyond ASCII; null and empty texts have no words and no notices.
@@ -79,7 +80,7 @@ class NoticeFinder:
         return sorted(found, key=lambda x: (x[1], x[0]))
 
     def _fuzzy(self, joined: str) -> list[tuple]:
-        found = set()
+        found = []
         for notice, label, seeds, pattern in self.fuzzy:
             done = -1
             for low in sorted({max(0, at - offset - self.edits) for offset, seed in seeds
@@ -88,11 +89,32 @@ class NoticeFinder:
                     continue
                 high = low + len(notice) + 3 * self.edits
                 if m := pattern.search(joined, low, high):
-                    first = joined.count(" ", 0, m.start() + 1)
-                    last = joined.count(" ", 0, m.end() - 1)
-                    found.add((label, first, last, sum(m.fuzzy_counts)))
+                    found.append((sum(m.fuzzy_counts), m.start(), m.end(), label, notice))
                     done = m.end() - self.edits
-        return sorted(found, key=lambda x: (x[1], x[0], x[2], x[3]))
+        places = {(label, joined.count(" ", 0, start + 1), joined.count(" ", 0, end - 1), edits)
+                  for edits, start, end, label, _ in self._closest(joined, found)}
+        return sorted(places, key=lambda x: (x[1], x[0], x[2], x[3]))
+
+    def _closest(self, joined: str, found: list[tuple]) -> list[tuple]:
+        """``found`` without matches where another license matches with fewer edits.
+
+        An exact phrase rules out the notices of other licenses that do not contain it. Matches
+        that share no more letters than edits can add stand at different places.
+        """
+        if not any(x[0] for x in found):
+            return found
+        phrases = [(at, at + len(phrase), label, phrase) for phrase, label in (
+            (" ".join(words), label) for words, label in self.phrases)
+            for at in _places(f" {joined} ", f" {phrase} ")]
+        kept = []
+        for match in sorted(found):
+            edits, start, end, label, notice = match
+            others = [(a, b) for fewer, a, b, other, _ in kept if fewer < edits and other != label]
+            others += [(a, b) for a, b, other, phrase in phrases
+                       if edits and other != label and phrase not in notice]
+            if all(min(b, end) - max(a, start) <= self.edits for a, b in others):
+                kept.append(match)
+        return kept
 
 
 def _places(text: str, part: str) -> Iterator[int]:
