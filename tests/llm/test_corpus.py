@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,6 +86,24 @@ def test_repeated_text_matches_plain_version(docs, batches):
     assert rows_of(out) == plain.repeated_bytes(list(texts_of(docs).items()))
 
 
+def test_repeated_text_holds_few_copies_of_a_common_passage(spark):
+    rng = random.Random(8)
+    passage = " ".join(str(rng.random()) for _ in range(30))
+    texts = [f"{rng.random()} " * 20 + passage + f" {rng.random()}" * 20 for _ in range(300)]
+    parts = [(i, 0, t.encode()) for i, t in enumerate(texts)]
+    entries = repeated_text_removal._entries(parts)
+    assert entries[entries["found"] == 0].groupby("around").size().max() <= 4
+    strings = [(i, 0, repeated_text_removal._Hashes(t)(np.arange(len(t) - 199), 200))
+               for i, _, t in parts]
+    dealt = repeated_text_removal._dealt(strings, 7)
+    hashes = np.frombuffer(b"".join(dealt[~dealt["settled"]]["last"]), np.uint64)
+    assert np.unique(hashes, return_counts=True)[1].max() == 2
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    out = repeated_text_removal.remove_repeated(docs, batches=3).select(
+        "doc_id", "rest.n_bytes", "rest.n_removed", "rest.n_spans", F.sha2("rest.kept", 256))
+    assert rows_of(out) == plain.repeated_bytes(list(enumerate(texts)))
+
+
 def test_tokens_match_the_library_and_decode():
     encoding = byte_pair.make_encoding(byte_pair.read_ranks(byte_pair.default_rank_path()))
     rng = random.Random(5)

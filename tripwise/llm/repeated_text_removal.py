@@ -11,6 +11,10 @@ The scan settles an anchor at once if the whole stretch that its strings cover o
 Where only the surroundings agree, as at the ends of a repeated passage, a second pass compares
 the hashes of the strings themselves. Results are exact up to 64-bit hashes.
 
+A passage can occur in a large share of all texts. Two occurrences are enough to show that it
+repeats, so each chunk of texts passes on two and settles the others at once, and the second pass
+deals strings by their own hashes. No task has to hold all texts that share a passage.
+
 Null and empty texts have no bytes. Repeated rows are repeats of each other.
 """
 
@@ -32,9 +36,13 @@ LENGTH = 200
 MARGIN = 20
 GRAM = 8
 PIECE = 1 << 21
+#: Strings whose hashes are held and sorted at a time.
+STRINGS = 1 << 18
 BATCHES = 2
 _PLACE_BITS = 24
-_ENTRY = "node long, around long, stretch long, low int, high int"
+_ENTRY = "node long, around long, stretch long, low int, high int, found int"
+#: What is known of an entry: its whole stretch repeats; its strings must be compared.
+SETTLED, OPEN = 1, 2
 _RUN = "node long, low int, high int"
 
 
@@ -83,17 +91,44 @@ def _entries(parts: list[tuple[int, int, bytes]]) -> pd.DataFrame:
     low, high, at, owner = starts[first], starts[last], anchor[first], owner[first]
     shape = ((at - low) * LENGTH + high - low).astype(np.uint64)
     base = np.array([p[1] for p in parts]) - np.concatenate([[0], ends[:-1]])
-    return pd.DataFrame({
+    return _thinned(pd.DataFrame({
         "node": np.array([p[0] for p in parts], np.int64)[owner],
         "around": hashes(at - MARGIN, 2 * MARGIN + GRAM).view(np.int64),
         "stretch": mixed(hashes(low, high - low + LENGTH) + shape).view(np.int64),
-        "low": low + base[owner], "high": high + base[owner]})
+        "low": low + base[owner], "high": high + base[owner]}))
+
+
+def _nth(new: np.ndarray) -> np.ndarray:
+    """The place of each row in its run, from 0; ``new`` marks where runs start."""
+    at = np.arange(len(new))
+    return at - np.maximum.accumulate(np.where(new, at, 0))
+
+
+def _in_kinds(entries: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
+    """Entries in order, where new surroundings start, and where new stretches start."""
+    entries = entries.iloc[np.lexsort((entries["stretch"], entries["around"]))]
+    around, stretch = entries["around"].to_numpy(), entries["stretch"].to_numpy()
+    new_group, new_kind = np.ones((2, len(entries)), bool)
+    new_group[1:] = around[1:] != around[:-1]
+    new_kind[1:] = new_group[1:] | (stretch[1:] != stretch[:-1])
+    return entries, new_group, new_kind
+
+
+def _thinned(entries: pd.DataFrame) -> pd.DataFrame:
+    """``entries`` with ``found``, 0 for at most two of a stretch and two stretches of a place."""
+    entries, new_group, new_kind = _in_kinds(entries)
+    kind = np.cumsum(new_kind) - 1
+    nth_kind = _nth(new_group[new_kind])[kind]
+    known = (nth_kind > 1) | (_nth(new_kind) > 1)
+    found = SETTLED * (np.bincount(kind)[kind] > 1) + OPEN * (new_kind & (nth_kind > 1))
+    return entries.assign(found=np.where(known, found, 0))
 
 
 def _index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Index entries; of equal texts in one batch two are enough to show that they repeat."""
+    parts, size = [], 0
     for batch in batches:
-        seen, parts, size = Counter(), [], 0
+        seen = Counter()
         for node, text in zip(batch["node"], batch["text"]):
             seen[node] += 1
             data = (text or "").encode("utf-8") if seen[node] < 3 else b""
@@ -103,8 +138,8 @@ def _index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 if size >= PIECE:
                     yield _entries(parts)
                     parts, size = [], 0
-        if parts:
-            yield _entries(parts)
+    if parts:
+        yield _entries(parts)
 
 
 def _scan(group: pd.DataFrame) -> pd.DataFrame:
@@ -112,17 +147,17 @@ def _scan(group: pd.DataFrame) -> pd.DataFrame:
 
     Of those settled, one of each kind stays open beside entries that only share surroundings.
     """
-    order = np.lexsort((group["stretch"], group["around"]))
-    around, stretch = (group[c].to_numpy()[order] for c in ("around", "stretch"))
-    new_group = np.concatenate([[True], around[1:] != around[:-1]])
-    new_kind = new_group | np.concatenate([[True], stretch[1:] != stretch[:-1]])
-    kind = np.cumsum(new_kind) - 1
-    of_group = np.cumsum(new_group) - 1
-    kinds = np.bincount(of_group, new_kind)[of_group]
-    settled = np.bincount(kind)[kind] > 1
-    open_ = (kinds > 1) & new_kind
-    found = group.iloc[order].assign(settled=settled, open=open_)
-    return found.loc[settled | open_, ["node", "around", "low", "high", "settled", "open"]]
+    known = group[group["found"] > 0]
+    group, new_group, new_kind = _in_kinds(group[group["found"] == 0])
+    if len(group):
+        kind = np.cumsum(new_kind) - 1
+        of_group = np.cumsum(new_group) - 1
+        several = np.bincount(of_group, new_kind)[of_group] > 1
+        group = group.assign(found=SETTLED * (np.bincount(kind)[kind] > 1)
+                             + OPEN * (several & new_kind))
+    found = pd.concat([known, group[group["found"] > 0]])
+    return found.assign(settled=found["found"] & SETTLED > 0, open=found["found"] & OPEN > 0)[
+        ["node", "around", "low", "high", "settled", "open"]]
 
 
 class SuffixIndexes:
@@ -143,55 +178,91 @@ class SuffixIndexes:
         entries = texts.mapInPandas(_index, _ENTRY)
         self.levels.append((1, entries if last else stored(entries, "suffix-level")))
         together = reduce(DataFrame.union, [level for _, level in self.levels])
-        bucket = F.pmod("around", F.lit(self.buckets)).alias("bucket")
+        self.levels[-1] = (1, self.levels[-1][1].where("found = 0"))
+        bucket = F.pmod(F.when(F.col("found") > 0, F.col("node")).otherwise(F.col("around")),
+                        F.lit(self.buckets)).alias("bucket")
         return together.groupBy(bucket).applyInPandas(
             _scan, "node long, around long, low int, high int, settled boolean, open boolean")
 
 
+def _runs(nodes: np.ndarray, starts: np.ndarray) -> pd.DataFrame:
+    """Places in texts as runs of places next to each other."""
+    order = np.lexsort((starts, nodes))
+    nodes, starts = nodes[order], starts[order]
+    new = np.ones(len(nodes), bool)
+    new[1:] = (np.diff(nodes) != 0) | (np.diff(starts) > 1)
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(nodes))[:len(first)] - 1
+    return pd.DataFrame({"node": nodes[first], "low": starts[first], "high": starts[last]})
+
+
+def _dealt(strings: list[tuple], buckets: int) -> pd.DataFrame:
+    """Strings given as ``node, first start, hashes``, packed by the bucket of their hash.
+
+    Of equal strings two are passed on; the runs of the others are settled, in buckets by node.
+    """
+    sizes = [len(x[2]) for x in strings]
+    nodes = np.repeat(np.array([x[0] for x in strings], np.int64), sizes)
+    starts = np.concatenate([np.arange(x[1], x[1] + len(x[2])) for x in strings])
+    hashes = np.concatenate([x[2] for x in strings])
+    order = np.argsort(hashes, kind="stable")
+    nodes, starts, hashes = nodes[order], starts[order], hashes[order]
+    more = _nth(np.concatenate([[True], hashes[1:] != hashes[:-1]])) > 1
+    settled = _runs(nodes[more], starts[more])
+    rows = []
+    for bucket, columns in (
+            (hashes[~more] % np.uint64(buckets), (nodes[~more], starts[~more], hashes[~more])),
+            (settled["node"].to_numpy() % buckets, [settled[c].to_numpy() for c in settled])):
+        order = np.argsort(bucket, kind="stable")
+        first = np.flatnonzero(np.diff(bucket[order].astype(np.int64), prepend=-1))
+        for part in np.split(order, first[1:]) if len(order) else ():
+            node, low, last = (c[part] for c in columns)
+            rows.append((int(bucket[part[0]]), columns[2].dtype != np.uint64, node.tobytes(),
+                         low.astype(np.int32).tobytes(), last.astype(np.int64).tobytes()))
+    return pd.DataFrame(rows, columns=["bucket", "settled", "nodes", "lows", "last"])
+
+
 def _string_hashes(buckets: int, column: str):
-    """The hashes of the strings at the open places of each text, packed by bucket."""
+    """The hashes of the strings at the open places of each text."""
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        strings, size = [], 0
         for batch in batches:
-            rows = []
             for node, text, places in zip(batch["_node"], batch[column], batch["_places"]):
                 data = text.encode("utf-8")
-                table = np.array([(p["around"], p["low"], p["high"]) for p in places], np.int64)
-                table = table[np.argsort(table[:, 1])]
-                for piece in np.unique(table[:, 1] // PIECE):
-                    part = table[table[:, 1] // PIECE == piece]
-                    base = int(part[0, 1])
-                    hashes = _Hashes(data[base:int(part[:, 2].max()) + LENGTH])
-                    for around, low, high in part.tolist():
-                        rows.append((around % buckets, node, low, high - low + 1, hashes(
-                            np.arange(low - base, high - base + 1), LENGTH).tobytes()))
-            found = pd.DataFrame(rows, columns=["bucket", "node", "low", "n", "hashes"])
-            yield found.groupby("bucket", as_index=False).agg(
-                nodes=("node", lambda x: x.to_numpy(np.int64).tobytes()),
-                lows=("low", lambda x: x.to_numpy(np.int64).tobytes()),
-                sizes=("n", lambda x: x.to_numpy(np.int64).tobytes()),
-                hashes=("hashes", b"".join))
+                table = np.array([(p["low"], p["high"]) for p in places], np.int64)
+                table = table[np.argsort(table[:, 0])]
+                for piece in np.unique(table[:, 0] // PIECE):
+                    part = table[table[:, 0] // PIECE == piece]
+                    base = int(part[0, 0])
+                    hashes = _Hashes(data[base:int(part[:, 1].max()) + LENGTH])
+                    for low, high in part.tolist():
+                        strings.append((node, low, hashes(
+                            np.arange(low - base, high - base + 1), LENGTH)))
+                        size += high - low + 1
+                if size >= STRINGS:
+                    yield _dealt(strings, buckets)
+                    strings, size = [], 0
+        if strings:
+            yield _dealt(strings, buckets)
 
     return deal
 
 
 def _equal_strings(group: pd.DataFrame) -> pd.DataFrame:
     """Runs of starts whose strings occur at two places or more."""
-    nodes, lows, sizes = (np.frombuffer(b"".join(group[c]), np.int64)
-                          for c in ("nodes", "lows", "sizes"))
-    hashes = np.frombuffer(b"".join(group["hashes"]), np.uint64)
+    def joined(rows):
+        return (np.frombuffer(b"".join(rows[c]), kind) for c, kind in (
+            ("nodes", np.int64), ("lows", np.int32), ("last", np.int64)))
+
+    nodes, starts, hashes = joined(group[~group["settled"]])
     order = np.argsort(hashes)
     same = hashes[order][1:] == hashes[order][:-1]
     twice = np.zeros(len(hashes), bool)
     twice[order[1:][same]] = True
     twice[order[:-1][same]] = True
-    entry = np.repeat(np.arange(len(sizes)), sizes)
-    start = np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + lows[entry]
-    entry, start = entry[twice], start[twice]
-    first = np.flatnonzero(np.concatenate(
-        [[True], (np.diff(entry) != 0) | (np.diff(start) != 1)])) if len(start) else start
-    last = np.append(first[1:], len(start)) - 1 if len(start) else start
-    return pd.DataFrame({"node": nodes[entry[first]], "low": start[first], "high": start[last]})
+    settled = pd.DataFrame(dict(zip(("node", "low", "high"), joined(group[group["settled"]]))))
+    return pd.concat([settled, _runs(nodes[twice], starts[twice])])
 
 
 def repeated_runs(keyed: DataFrame, text: str, batches: int = BATCHES) -> DataFrame:
@@ -209,10 +280,10 @@ def repeated_runs(keyed: DataFrame, text: str, batches: int = BATCHES) -> DataFr
     found = reduce(DataFrame.union, found)
     settled = found.where("settled").select("node", "low", "high")
     places = found.where("open").groupBy(F.col("node").alias("_node")).agg(
-        F.collect_set(F.struct("around", "low", "high")).alias("_places"))
+        F.collect_set(F.struct("low", "high")).alias("_places"))
     strings = keyed.join(places, "_node").mapInPandas(
         _string_hashes(buckets, text),
-        "bucket long, nodes binary, lows binary, sizes binary, hashes binary")
+        "bucket long, settled boolean, nodes binary, lows binary, last binary")
     return settled.union(strings.groupBy("bucket").applyInPandas(_equal_strings, _RUN))
 
 
