@@ -195,6 +195,15 @@ def test_vectors_match_plain_version(spark, scratch_dir):
     assert found == plain.best_scores(rows)
 
 
+def test_vectors_of_a_table_that_holds_a_part_twice(spark, scratch_dir):
+    rows = [(i, [float(i), 1.0]) for i in range(60)]
+    part = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
+    for mode in ("error", "append"):
+        part.write.mode(mode).parquet(f"{scratch_dir}/embeddings.parquet")
+    found = queries.nearest_vectors(spark, scratch_dir).groupBy("query_id").count().collect()
+    assert {tuple(r) for r in found} == {(0, 10), (50, 10)}
+
+
 def test_page_text_leaves_out_what_is_around():
     page = """<html><head><title>T</title><style>p{}</style><body><nav><a href=x>Menu</a></nav>
     <div class="cookie-notice">We use cookies</div><article><header><h1>Head &amp; line</h1></header>

@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripwise.llm.storage import stored
+
 TREE_ROWS = 2048
 PAGE_ROWS = 128
 QUERY_ROWS = 512
@@ -122,10 +124,12 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, vec_id: str = "vec_i
     schema = "length int, ids binary, vectors binary"
     trees = usable.select("id", "vector").mapInPandas(_packed(TREE_ROWS), schema).withColumn(
         "shard", F.pmod(F.xxhash64("ids"), F.lit(shards)))
-    blocks = usable.where("asks").select("id", "vector").mapInPandas(
-        _packed(QUERY_ROWS), schema).select(
+    # Two blocks can hold the same ids, so each has a random name, which is fixed once stored.
+    packed = stored(usable.where("asks").select("id", "vector").mapInPandas(
+        _packed(QUERY_ROWS), schema).withColumn("block", F.expr("uuid()")), "query-vectors")
+    blocks = packed.select(
         "length", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
-        F.sha2("ids", 256).alias("block"),
+        "block",
         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias(
             "shard"))
     found = trees.join(blocks, ["shard", "length"]).mapInPandas(
