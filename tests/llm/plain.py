@@ -133,3 +133,23 @@ def best_scores(rows: list[tuple], k: int = 5) -> set:
             scores = sorted((-sum(x * y for x, y in zip(a, b)), i) for i, b in usable if i != q)
             out |= {(q, r + 1, i, -s) for r, (s, i) in enumerate(scores[:k])}
     return out
+
+
+def opening_trie(conversations: dict[int, list[tuple]]) -> set[tuple]:
+    """Nodes of the trie over ``conv_id -> [(role, text), ...]``.
+
+    ``(conv_id, depth, parent_conv_id, n_convs, n_children, n_leaves, saved, ids that end there)``.
+    """
+    members = defaultdict(list)
+    for c in sorted(conversations):
+        for depth in range(len(conversations[c]) + 1):
+            members[tuple(conversations[c][:depth])].append(c)
+    children, leaves, saved = Counter(k[:-1] for k in members if k), Counter(), Counter()
+    for k, convs in members.items():
+        for depth in range(len(k) + 1):
+            leaves[k[:depth]] += not children[k]
+            saved[k[:depth]] += (len(convs) - 1) * len(k[-1][1]) if k else 0
+    return {(convs[0], len(k), members[k[:-1]][0] if k else None, len(convs), children[k],
+             leaves[k], saved[k], sha(",".join(
+                 str(c) for c in convs if len(conversations[c]) == len(k))))
+            for k, convs in members.items()}

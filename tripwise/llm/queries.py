@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwise.llm import (byte_pair, html_text, licenses, metric_search, mixing, near_duplicates,
-                          personal_data, quality, repeated_text_removal, toxicity)
+                          packing, personal_data, quality, repeated_text_removal, toxicity,
+                          whitening)
 from tripwise.llm.storage import stored
 
 
@@ -117,3 +118,27 @@ def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     return repeated_text_removal.remove_repeated(docs).select(
         "doc_id", "rest.n_bytes", "rest.n_removed", "rest.n_spans",
         F.sha2("rest.kept", 256).alias("kept_sha256"))
+
+
+def embedding_whitening(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the four leading principal components, scaled to unit variance."""
+    rows = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit_whitening(rows)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, "
+                                         "whitened double, explained double, identity_error double")
+    explained = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances])
+    return whitening.whiten(rows, model).select(
+        "vec_id", "deviation", F.posexplode("whitened").alias("place", "value")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
+        "deviation", F.col("value").alias("whitened"), explained[F.col("place")].alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every document's tokens in training sequences of 4096 tokens."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    pieces = packing.token_pieces(docs, packing.default_tokenizer_path()).withColumn(
+        "ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.pack(pieces).select("doc_id", "piece", "start", "length", "ids_crc32",
+                                       "sequence_id", "offset")
