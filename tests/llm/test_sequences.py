@@ -119,17 +119,18 @@ def test_pieces_hold_the_tokens_of_the_library(spark, tokenizer):
         assert (rows["length"][:-1] == 100).all() and rows["length"].sum() == len(ids)
 
 
-def test_packed_sequences_hold_every_piece_once(spark):
+@pytest.mark.parametrize("most_open, spare", [(packing.OPEN_SEQUENCES, 1.01), (8, 2.0)])
+def test_packed_sequences_hold_every_piece_once(spark, most_open, spare):
     rng = random.Random(1)
     rows = [(i % 50, n, bytes([i % 251]) * n, 7) for i, n in enumerate(
         min(64, int(rng.expovariate(0.05)) + 1) for _ in range(3000))]
     pieces = spark.createDataFrame(rows, "doc_id long, length long, ids binary, _row int")
-    packed = packing.pack(pieces, room=64, most_open=32).cache()
+    packed = packing.pack(pieces, room=64, most_open=most_open).cache()
     assert sorted(map(tuple, packed.select(pieces.columns).collect())) == sorted(rows)
     total = sum(r[1] for r in rows)
     whole = {r["sequence_id"]: r["ids"] for r in packing.sequences(packed).collect()}
     assert sum(map(len, whole.values())) == total and max(map(len, whole.values())) <= 64
-    assert len(whole) <= 1.03 * total / 64
+    assert len(whole) <= spare * total / 64 + 1
     for r in packed.collect():
         assert whole[r["sequence_id"]][r["offset"]:r["offset"] + r["length"]] == r["ids"]
     assert packing.pack(pieces.where(F.lit(False)), room=64).count() == 0
