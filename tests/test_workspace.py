@@ -5,16 +5,16 @@ from __future__ import annotations
 import os
 
 from tripwise.__main__ import available_jobs
-from tripwise.workspace import dataset_key, input_fingerprint, list_data_files
+from tripwise.workspace import dataset_key, input_files, list_data_files
 
 
 def test_fingerprint_follows_input_files(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "t")
     spark.range(10).write.parquet(folder)
-    first = input_fingerprint(spark, folder)
-    assert first == input_fingerprint(spark, folder)
+    first = input_files(spark, folder)
+    assert first == input_files(spark, folder)
     spark.range(5).write.mode("append").parquet(folder)
-    assert input_fingerprint(spark, folder) != first
+    assert input_files(spark, folder) != first
     assert len(list_data_files(spark, folder)) >= 2
 
 

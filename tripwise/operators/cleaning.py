@@ -93,6 +93,26 @@ def rejection_counts(trips: DataFrame, rules: CleaningRules = DEFAULT_RULES) ->
     return rows_from_wide(counts, rows)
 
 
+def rejected_trips(trips: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """The trips that cleaning does not keep, unchanged, with every rule they break.
+
+    ``failed_rules`` lists the rules in cleaning's order. Each is judged on its own value alone and
+    is not broken by a null or NaN, which only breaks ``complete``.
+    """
+    base = trips.drop(*LINEAGE_COLUMNS)
+    timed = base.withColumn("trip_duration", trip_duration_minutes())
+    judged = {"passengers": "passenger_count", "distance": "trip_distance",
+              "duration": "trip_duration", "fare": "fare_amount", "rate_code": "RatecodeID"}
+    broken = []
+    for name, pred in rule_predicates(base.schema, rules):
+        if name in judged:
+            value = F.col(judged[name])
+            pred = pred | value.isNull() | F.isnan(value.cast("double"))
+        broken.append(F.when(~pred, F.lit(name)))
+    return timed.withColumn("failed_rules", F.array_compact(F.array(*broken))).where(
+        F.size("failed_rules") > 0).select(*base.columns, "failed_rules")
+
+
 def filter_stage_summary(
     trips: DataFrame, rules: CleaningRules = DEFAULT_RULES, accuracy: int = PERCENTILE_ACCURACY
 ) -> DataFrame:
@@ -190,6 +210,6 @@ def count_nulls(df: DataFrame) -> DataFrame:
 
 __all__ = [
     "clean_trips", "profiled_trips", "with_duration", "cleaning_funnel", "rejection_counts",
-    "filter_stage_summary", "daily_quality_summary", "vendor_quality_summary",
+    "rejected_trips", "filter_stage_summary", "daily_quality_summary", "vendor_quality_summary",
     "silver_rule_violations", "count_nulls",
 ]

@@ -13,12 +13,15 @@ from pyspark.sql import types as T
 
 from tripwise.operators.features import feature_stages
 from tripwise.schemas import CATEGORY_FEATURES, LABEL, NUMERIC_FEATURES
-from tripwise.workspace import path_exists
 
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """Boosted-tree settings: 50 rounds of depth-5 trees, squared loss, step 0.1."""
+    """Boosted-tree settings: 50 rounds of depth-5 trees, squared loss, step 0.1.
+
+    ``partitions`` is the number of tasks that share the training rows in each pass; the
+    session's default parallelism, one for each core, when it is not given.
+    """
 
     numeric: tuple[str, ...] = tuple(NUMERIC_FEATURES)
     categories: tuple[str, ...] = tuple(CATEGORY_FEATURES)
@@ -28,6 +31,7 @@ class ModelSettings:
     step: float = 0.1
     seed: int = 42
     checkpoint_interval: int = 10
+    partitions: int | None = None
 
 
 DEFAULT_SETTINGS = ModelSettings()
@@ -49,10 +53,10 @@ def fit_model(train: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> P
 
     The training projection is persisted (memory, spilling to disk) while the indexer and the
     boosting rounds scan it, and released afterwards. Every boosting round passes over it, so
-    it is first spread evenly over ``spark.sql.shuffle.partitions`` partitions.
+    it is first spread evenly over the partitions that ``settings`` names.
     """
     cols = [*settings.numeric, *settings.categories, settings.label]
-    partitions = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = settings.partitions or train.sparkSession.sparkContext.defaultParallelism
     rows = train.select(*cols).repartition(partitions).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return duration_pipeline(settings).fit(rows)
@@ -100,22 +104,3 @@ def regression_metrics(scored: DataFrame, label: str = LABEL,
         F.avg(F.abs(e)).alias("mae"),
         (F.lit(1.0) - F.try_divide(F.avg(e * e), F.var_pop(F.col(label)))).alias("r2"),
     )
-
-
-def save_model(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
-
-
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
-
-
-def save_version(spark: SparkSession, path: str, version: str) -> None:
-    spark.createDataFrame([(version,)], "model_version string").write.mode("overwrite").parquet(
-        f"{path}.version")
-
-
-def load_version(spark: SparkSession, path: str, default: str) -> str:
-    if not path_exists(spark, f"{path}.version/_SUCCESS"):
-        return default
-    return spark.read.parquet(f"{path}.version").first()["model_version"]

@@ -12,7 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwise.operators.cleaning import clean_trips, count_nulls, silver_rule_violations
+from tripwise.operators.cleaning import (clean_trips, count_nulls, rejected_trips,
+                                         silver_rule_violations)
 from tripwise.sources.sinks import compact_parquet as compact_table
 from tripwise.sources.sinks import read_back, write_parquet
 from tripwise.sources.trips import conform, read_parquet, read_trips, table_path
@@ -91,3 +92,10 @@ def silver_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write silver, then count the rows of the stored table breaking each rule or definition."""
     stored = silver_clean(spark, data_dir)
     return silver_rule_violations(stored)
+
+
+def trip_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the raw trips that cleaning rejects, with the rules they break, and return them."""
+    path = output_path(spark, data_dir, "trip_quarantine")
+    write_parquet(rejected_trips(read_trips(spark, table_path(data_dir, TRIPS))), path)
+    return read_back(spark, path)

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import hashlib
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripwise.functions.trip import DEFAULT_RULES
 from tripwise.operators.cleaning import profiled_trips
-from tripwise.sources.sinks import read_back, write_parquet
+from tripwise.plans.stored_silver import refresh_from_files
+from tripwise.sources.snapshots import PartTable
 from tripwise.sources.trips import read_parquet, read_trips, table_path
-from tripwise.workspace import input_fingerprint, list_subfolders, output_path, path_exists
+from tripwise.workspace import output_path
 
 TRIPS = "trip_records"
 REQUESTS = "trip_requests"
@@ -29,27 +29,19 @@ def trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips passing every cleaning rule but the rate-code rule, stored once per input version.
+    """Trips passing every cleaning rule but the rate-code rule, stored file by file.
 
     The completeness rule reads every column, so deriving cleaned trips inside each report
     would make even a two-column report scan the whole raw table. Instead the cleaned trips are
-    written once under the workspace, keyed by a fingerprint of the input files, and every
-    later report reads only the columns it needs from that table.
+    kept under the workspace, where only new and changed input files are cleaned again, and every
+    report reads just the columns it needs from that table.
     """
-    source = table_path(data_dir, TRIPS)
     # Zone-aware input timestamps become wall-clock values in the session zone, so the zone
     # is part of the key.
     zone = spark.conf.get("spark.sql.session.timeZone").replace("/", "_")
     rules = hashlib.sha1(repr(DEFAULT_RULES).encode("utf-8")).hexdigest()[:8]
-    path = output_path(spark, data_dir,
-                       f"cleaned/{input_fingerprint(spark, source)}-{zone}-{rules}")
-    # Each writer has a folder of its own, so that two at a time do not disturb each other.
-    for name in list_subfolders(spark, path):
-        if path_exists(spark, f"{path}/{name}/_SUCCESS"):
-            return read_back(spark, f"{path}/{name}")
-    own = f"{path}/{uuid.uuid4().hex}"
-    write_parquet(profiled_trips(trips(spark, data_dir)), own)
-    return read_back(spark, own)
+    table = PartTable(spark, output_path(spark, data_dir, f"cleaned/{zone}-{rules}"))
+    return refresh_from_files(table, table_path(data_dir, TRIPS), profiled_trips)
 
 
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,21 +11,19 @@ from tripwise.operators.model import (
     DEFAULT_SETTINGS,
     ModelSettings,
     fit_model,
-    load_model,
-    load_version,
     predict,
     regression_metrics,
-    save_model,
-    save_version,
 )
 from tripwise.plans.inputs import silver
 from tripwise.schemas import (CATEGORY_FEATURES, DEFAULT_MODEL_VERSION, DROPOFF, LABEL, PICKUP,
                               PRETRIP_NUMERIC_FEATURES)
 from tripwise.sources.sinks import read_back, write_parquet
-from tripwise.workspace import ensure_checkpoint_dir, output_path, path_exists
+from tripwise.sources.snapshots import ModelStore
+from tripwise.workspace import ensure_checkpoint_dir, output_path
 
 PRETRIP_SETTINGS = ModelSettings(numeric=tuple(PRETRIP_NUMERIC_FEATURES))
 
+
 def model_path(spark: SparkSession, data_dir: str, name: str = "duration") -> str:
     return output_path(spark, data_dir, f"models/{name}")
 
@@ -51,8 +49,7 @@ def fit_and_save(train: DataFrame, test: DataFrame, path: str, settings: ModelSe
     spark = train.sparkSession
     ensure_checkpoint_dir(spark)
     model = fit_model(train, settings)
-    save_model(model, path)
-    save_version(spark, path, version)
+    ModelStore(spark, path).save(model, version)
     m = regression_metrics(predict(model, test), settings.label).first()
     return model, {
         "train_rows": train.count(), "test_rows": m["rows"], "rmse": m["rmse"],
@@ -67,9 +64,10 @@ def saved_model(spark: SparkSession, data_dir: str, settings: ModelSettings = DE
     Without a saved one, a model is fitted on the folder's training rows and saved.
     """
     path = model_path(spark, data_dir, name)
-    if not path_exists(spark, f"{path}/metadata"):
+    store = ModelStore(spark, path)
+    if not store.current().number:
         train_and_save(silver(spark, data_dir), path, settings)
-    return load_model(path), load_version(spark, path, DEFAULT_MODEL_VERSION)
+    return store.load()
 
 
 def _metrics_frame(spark: SparkSession, row: dict, columns: list[str], schema: str) -> DataFrame:
@@ -92,19 +90,22 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def baseline_hour_mean_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test-row error of predicting the training mean duration of the pickup hour.
+    """Test-row error of predicting the training mean duration of the pickup hour."""
+    m = regression_metrics(hour_mean_predictions(*features.train_test(silver(spark, data_dir))))
+    return m.select(F.col("rows").alias("test_rows"), "rmse", "mae", "r2")
+
+
+def hour_mean_predictions(train: DataFrame, test: DataFrame) -> DataFrame:
+    """``test`` with the training mean duration of each trip's pickup hour as ``prediction``.
 
     The per-hour means are at most 24 rows (hours come from ``hour()``), so they are
     broadcast to the test rows; an hour absent from training falls back to the overall
     training mean, computed once as a scalar subquery.
     """
-    train, test = features.train_test(silver(spark, data_dir))
     by_hour = train.groupBy("pickuphour").agg(F.avg(LABEL).alias("hour_mean"))
     overall = train.agg(F.avg(LABEL))
-    scored = test.join(F.broadcast(by_hour), "pickuphour", "left").withColumn(
+    return test.join(F.broadcast(by_hour), "pickuphour", "left").withColumn(
         "prediction", F.coalesce(F.col("hour_mean"), overall.scalar()))
-    m = regression_metrics(scored)
-    return m.select(F.col("rows").alias("test_rows"), "rmse", "mae", "r2")
 
 
 def train_duration_model(spark: SparkSession, data_dir: str,
@@ -134,9 +135,9 @@ def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     train, test = features.train_test(silver(spark, data_dir))
     model = fit_model(train)
-    path = model_path(spark, data_dir, "round_trip")
-    save_model(model, path)
-    loaded = load_model(path)
+    store = ModelStore(spark, model_path(spark, data_dir, "round_trip"))
+    store.save(model, DEFAULT_MODEL_VERSION)
+    loaded, _ = store.load()
     both = predict(loaded, predict(model, test, "fitted"), "loaded")
     return both.agg(
         F.count(F.lit(1)).alias("scored_rows"),

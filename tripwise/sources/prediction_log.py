@@ -1,91 +1,48 @@
-"""An append-only prediction log kept as one Parquet folder per batch.
+"""An append-only prediction log to which each batch is written once.
 
-Each batch is written once, to ``<log>/batch=<id>``, by a single Spark job whose commit marks
-the folder with ``_SUCCESS``. Readers only see committed batches, so a job that fails midway
-leaves no part of its batch, and appending a batch id that is already committed is a no-op: a
-retried or repeated run writes nothing twice. Earlier batches are never rewritten.
+Readers see a batch whole or not at all, and appending a batch id that was written before changes
+nothing, so a retried or repeated run writes nothing twice. Earlier batches are never rewritten,
+except by ``merge``, which puts small ones together without changing an entry.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwise.schemas import PREDICTION_LOG_SCHEMA
-from tripwise.workspace import list_subfolders, path_exists
+from tripwise.sources.snapshots import BatchTable
 
-LOG_COLUMNS = [f.name for f in PREDICTION_LOG_SCHEMA.fields]
 INITIAL_BATCH = "initial"
 
 
-def _check_batch_id(batch_id: str) -> str:
-    if not re.fullmatch(r"[A-Za-z0-9_.-]+", batch_id):
-        raise ValueError(f"batch id must be letters, digits, '_', '.' or '-': {batch_id!r}")
-    return batch_id
-
-
-class PredictionLog:
+class PredictionLog(BatchTable):
     """The prediction log at ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def batch_path(self, batch_id: str) -> str:
-        return f"{self.path}/batch={_check_batch_id(batch_id)}"
+        super().__init__(spark, path, PREDICTION_LOG_SCHEMA)
 
-    def has_batch(self, batch_id: str) -> bool:
-        return path_exists(self.spark, f"{self.batch_path(batch_id)}/_SUCCESS")
+    def append_entries(self, entries: DataFrame, batch_id: str) -> bool:
+        """Append entries that have ids already; False if the batch was written before.
 
-    def committed_batches(self) -> list[str]:
-        out = []
-        for name in list_subfolders(self.spark, self.path):
-            if name.startswith("batch=") and path_exists(
-                    self.spark, f"{self.path}/{name}/_SUCCESS"):
-                out.append(name[len("batch="):])
-        return out
-
-    def read(self) -> DataFrame:
-        """Every committed row, with model_version as decimal text."""
-        batches = self.committed_batches()
-        if not batches:
-            return self.spark.createDataFrame([], PREDICTION_LOG_SCHEMA)
-        paths = [self.batch_path(b) for b in batches]
-        return self.spark.read.schema(PREDICTION_LOG_SCHEMA).parquet(*paths).select(*LOG_COLUMNS)
+        Values are stored as they are, ``model_version`` as text.
+        """
+        return self.append_rows(entries.select(
+            *[F.col(f.name).cast(f.dataType) for f in PREDICTION_LOG_SCHEMA.fields]), batch_id)
 
     def start_from(self, existing: DataFrame) -> None:
-        """Seed an empty log with earlier entries (model_version as text), once."""
-        if self.has_batch(INITIAL_BATCH):
-            return
-        rows = existing.select(
-            F.col("id").cast("bigint"), F.col("request_id").cast("bigint"),
-            F.col("predicted_trip_duration").cast("double"),
-            F.col("model_version").cast("string"),
-            F.col("created_at").cast("timestamp"),
-        )
-        rows.write.mode("overwrite").parquet(self.batch_path(INITIAL_BATCH))
+        """Seed an empty log with earlier entries, once."""
+        self.append_entries(existing, INITIAL_BATCH)
 
     def append(self, batch: DataFrame, batch_id: str) -> bool:
         """Append ``batch`` (request_id, predicted_trip_duration, model_version, created_at).
 
         New ids start above the largest id in the log; they are unique, though not dense, and
         are assigned inside each partition without a shuffle. Returns False, writing nothing,
-        when ``batch_id`` was already committed.
+        when ``batch_id`` was already written.
         """
         if self.has_batch(batch_id):
             return False
         max_id = self.read().agg(F.max("id")).first()[0] or 0
-        rows = batch.select(
-            (F.lit(max_id + 1) + F.monotonically_increasing_id()).alias("id"),
-            F.col("request_id").cast("bigint"),
-            F.col("predicted_trip_duration").cast("double"),
-            F.col("model_version").cast("string"),
-            F.col("created_at").cast("timestamp"),
-        )
-        rows.write.mode("overwrite").parquet(self.batch_path(batch_id))
-        return True
-
-    def read_batch(self, batch_id: str) -> DataFrame:
-        return self.spark.read.schema(PREDICTION_LOG_SCHEMA).parquet(self.batch_path(batch_id))
+        return self.append_entries(batch.withColumn(
+            "id", F.lit(max_id + 1) + F.monotonically_increasing_id()), batch_id)

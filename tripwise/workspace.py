@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -97,17 +98,16 @@ def list_data_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(names)
 
 
-def input_fingerprint(spark: SparkSession, path: str) -> str:
-    """Short digest of the files under ``path`` (names, sizes, modification times).
+def input_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """The files under ``path``, as ``_metadata.file_path`` names them, with size and time.
 
-    One Spark job over file names, sizes and times reads no contents; the digest changes
-    whenever an input file is added, removed or rewritten, so tables derived from the input can
-    be reused exactly while it is unchanged.
+    One Spark job lists them without reading their contents. The driver gets one short row for
+    each file, as it does whenever Spark plans a scan of them.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    found = files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(
-        F.xxhash64("path", "length", "modificationTime")).alias("files")).first()
-    return hashlib.sha1(f"{found['n']}|{found['files']}".encode("utf-8")).hexdigest()[:16]
+    found = files.select(F.col("_metadata.file_path").alias("file"), "length",
+                         F.unix_micros("modificationTime").alias("changed")).collect()
+    return {r["file"]: f"{r['length']}-{r['changed']}" for r in found}
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
@@ -120,3 +120,29 @@ def list_subfolders(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small text file, whole."""
+    fs, hpath = _fs(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_new_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small text file at once; False, changing nothing, if there is one already.
+
+    The text is written under another name and then renamed, so no reader finds half of it.
+    """
+    fs, target = _fs(spark, path)
+    _, draft = _fs(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    stream = fs.create(draft, False)
+    stream.write(bytearray(text.encode("utf-8")))
+    stream.close()
+    if not fs.exists(target) and fs.rename(draft, target):
+        return True
+    fs.delete(draft, False)
+    return False
