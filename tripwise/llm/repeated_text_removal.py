@@ -21,13 +21,15 @@ Null and empty texts have no bytes. Repeated rows are repeats of each other.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripwise.llm.shingles import _LETTER, _Powers, mixed
 from tripwise.llm.storage import stored
@@ -35,7 +37,9 @@ from tripwise.llm.storage import stored
 LENGTH = 200
 MARGIN = 20
 GRAM = 8
-PIECE = 1 << 21
+PIECE = 1 << 20
+#: Texts whose bytes and runs are held as Python objects at a time.
+ROWS = 256
 #: Strings whose hashes are held and sorted at a time.
 STRINGS = 1 << 18
 BATCHES = 2
@@ -43,9 +47,32 @@ _PLACE_BITS = 24
 _ENTRY = "node long, around long, stretch long, low int, high int, found int"
 #: What is known of an entry: its whole stretch repeats; its strings must be compared.
 SETTLED, OPEN = 1, 2
+_DEALT = "bucket long, settled boolean, nodes binary, lows binary, last binary"
 _RUN = "node long, low int, high int"
 
 
+_ARROW_TYPES = {"long": pa.int64(), "int": pa.int32(), "boolean": pa.bool_(),
+                "binary": pa.binary()}
+
+
+def _few_at_a_time(work: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], columns: str):
+    """``work`` for ``mapInArrow``, given only ``ROWS`` rows of each batch as pandas objects.
+
+    ``columns`` names what it returns, as in a table definition.
+    """
+    schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in (
+        column.split() for column in columns.split(","))])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        few = (batch.slice(at, ROWS).to_pandas() for batch in batches
+               for at in range(0, batch.num_rows, ROWS))
+        for found in work(few):
+            if len(found):
+                yield pa.RecordBatch.from_pandas(found, schema, preserve_index=False)
+
+    return run
+
+
 class _Hashes:
     """Polynomial hashes of any stretch of some bytes."""
 
@@ -125,10 +152,9 @@ def _thinned(entries: pd.DataFrame) -> pd.DataFrame:
 
 
 def _index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Index entries; of equal texts in one batch two are enough to show that they repeat."""
-    parts, size = [], 0
+    """Index entries; of equal texts in one task two are enough to show that they repeat."""
+    parts, size, seen = [], 0, Counter()
     for batch in batches:
-        seen = Counter()
         for node, text in zip(batch["node"], batch["text"]):
             seen[node] += 1
             data = (text or "").encode("utf-8") if seen[node] < 3 else b""
@@ -175,7 +201,7 @@ class SuffixIndexes:
         while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
             (size, newer), (_, older) = self.levels.pop(), self.levels.pop()
             self.levels.append((2 * size, stored(older.union(newer), "suffix-level")))
-        entries = texts.mapInPandas(_index, _ENTRY)
+        entries = texts.mapInArrow(_few_at_a_time(_index, _ENTRY), _ENTRY)
         self.levels.append((1, entries if last else stored(entries, "suffix-level")))
         together = reduce(DataFrame.union, [level for _, level in self.levels])
         self.levels[-1] = (1, self.levels[-1][1].where("found = 0"))
@@ -281,9 +307,8 @@ def repeated_runs(keyed: DataFrame, text: str, batches: int = BATCHES) -> DataFr
     settled = found.where("settled").select("node", "low", "high")
     places = found.where("open").groupBy(F.col("node").alias("_node")).agg(
         F.collect_set(F.struct("low", "high")).alias("_places"))
-    strings = keyed.join(places, "_node").mapInPandas(
-        _string_hashes(buckets, text),
-        "bucket long, settled boolean, nodes binary, lows binary, last binary")
+    strings = keyed.join(places, "_node").mapInArrow(
+        _few_at_a_time(_string_hashes(buckets, text), _DEALT), _DEALT)
     return settled.union(strings.groupBy("bucket").applyInPandas(_equal_strings, _RUN))
 
 
@@ -311,11 +336,21 @@ def remove_repeated(docs: DataFrame, text: str = "text", batches: int = BATCHES)
     runs = repeated_runs(keyed, text, batches).groupBy(F.col("node").alias("_node")).agg(
         F.collect_set(F.struct("low", "high")).alias("_runs"))
 
-    @F.pandas_udf("struct<n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept:binary>")
-    def rest(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for texts, found in batches:
-            yield pd.DataFrame([without_runs(t, r) for t, r in zip(texts, found)],
-                               columns=["n_bytes", "n_removed", "n_spans", "kept"])
+    kept = docs.drop("rest")
+    joined = keyed.join(runs, "_node", "left").select(*kept.columns, "_runs")
+    place, names = kept.columns.index(text), [*kept.columns, "rest"]
+    rest = pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()),
+                      ("n_spans", pa.int64()), ("kept", pa.binary())])
 
-    return keyed.join(runs, "_node", "left").withColumn("rest", rest(text, "_runs")).drop(
-        "_node", "_runs")
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS):
+                part = batch.slice(at, ROWS)
+                left = [dict(zip(rest.names, without_runs(t, r))) for t, r in zip(
+                    part.column(place).to_pylist(), part.column(len(names) - 1).to_pylist())]
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns[:-1], pa.array(left, rest)], names=names)
+
+    return joined.mapInArrow(cut, T.StructType([*kept.schema.fields, T.StructField(
+        "rest", T.StructType([T.StructField(n, T.LongType()) for n in rest.names[:3]] + [
+            T.StructField("kept", T.BinaryType())]))]))
