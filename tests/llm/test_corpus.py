@@ -262,3 +262,26 @@ def test_pipeline_runs_on_small_tables(spark):
     pipeline = pytest.importorskip("corpus_pipeline")
     out = pipeline.run(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
     assert out.count() > 0 and out.where("not decodes").isEmpty()
+
+
+def test_one_sure_sign_is_enough(spark):
+    """Made-up texts: most toxic ones hold several bad words, some just one that clean ones lack."""
+    rng = random.Random(8)
+    rows = []
+    for i in range(1500):
+        words = [rng.choice(WORDS) for _ in range(30)]
+        toxic = i % 5 == 0
+        bad = ["grumblebog"] if i % 20 == 0 else ["snarkfen", "muckwort", "grumblebog", "vilepod"]
+        rows.append((i, " ".join(words + bad * toxic), int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    labelled = toxicity.labelled_texts(docs.drop("toxic"), docs.where("doc_id < 1000").drop("text"))
+    model = toxicity.fit_toxicity(labelled)
+    score = toxicity.toxicity_score(model, F.col("text"))
+    assert docs.where("doc_id >= 1000").where((score >= 0.5) != (F.col("toxic") == 1)).count() == 0
+
+
+def test_label_sample_is_bounded(spark):
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"))
+    labels = docs.select("doc_id", F.lit(1).alias("toxic"))
+    assert 300 < toxicity.labelled_texts(docs, labels.union(labels), rows=400).count() < 500
+    assert toxicity.labelled_texts(docs, labels).count() == 4000

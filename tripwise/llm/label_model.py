@@ -33,10 +33,12 @@ def sigmoid(x):
 
 
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, rounds: int = 60,
-                    smoothing: float = 1.0, start: np.ndarray | None = None) -> LabelModel:
+                    smoothing: float = 1.0, start: np.ndarray | None = None,
+                    known: np.ndarray | float = 0.0) -> LabelModel:
     """Fit on vote patterns (one row each) seen ``counts`` times.
 
-    Starts from the probabilities of yes in ``start``, or else from the majority vote.
+    Starts from the probabilities of yes in ``start``, or else from the majority vote. ``known`` is
+    evidence from outside the votes, as log odds of yes, such as a label given by hand.
 
     Without patterns every vote weighs nothing and yes and no are equally likely.
     """
@@ -58,7 +60,7 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, rounds: int = 60,
         weights[:, YES] = np.maximum(weights[:, YES], 0.0)
         weights[:, NO] = np.minimum(weights[:, NO], 0.0)
         model = LabelModel(float(np.log(share / (1 - share))), weights)
-        p = sigmoid(model.log_odds(votes))
+        p = sigmoid(model.log_odds(votes) + known)
     return model
 
 

@@ -1,9 +1,9 @@
 """Toxicity scores from weak supervision.
 
 Labelled texts give a lexicon: beginnings of words that stand in many more toxic texts than
-others. Each entry is a voter, and so are patterns over the whole text and the given label. A label
-model estimates how reliable the voters are and which say the same thing, and a linear classifier
-of what the text votes is trained on its posterior labels. Scores use the text only.
+others. Each entry is a voter, and so are patterns over the whole text. With the given labels as
+strong evidence, a label model estimates how reliable the voters are and which say the same thing,
+and a linear classifier of what the text votes is trained on its posterior labels. Scores use the text only.
 
 The voters and the classifier are fitted on a bounded sample of labelled texts (``TRAIN_ROWS``);
 every text is scored. Null and empty texts get the score of a text without any hit. Without
@@ -23,10 +23,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripwise.llm.label_model import ABSTAIN, NO, YES, fit_label_model, fit_linear, sigmoid
+from tripwise.llm.label_model import ABSTAIN, YES, fit_label_model, fit_linear, sigmoid
+from tripwise.llm.storage import stored
 
 TRAIN_ROWS = 20_000
 LEXICON = 256
+#: How often a given label is right. The voters can overrule one only together.
+LABEL_RELIABILITY = 0.9999
 LEAST_TEXTS = 4
 #: Texts whose entries are counted at a time, to bound memory.
 COUNTED_TEXTS = 500
@@ -108,15 +111,12 @@ def mine_lexicon(train: DataFrame, toxic: int, clean: int) -> tuple[str, ...]:
     return tuple(kept)
 
 
-def fit_toxicity(labelled: DataFrame, rows: int = TRAIN_ROWS) -> ToxicityModel | None:
-    """Fit on ``labelled`` (``doc_id, text, toxic``), at most ``rows`` of them by hash of the id.
+def fit_toxicity(labelled: DataFrame) -> ToxicityModel | None:
+    """Fit on ``labelled`` (``text, toxic``), which is read several times.
 
     None if only one of the two labels occurs.
     """
-    labelled = labelled.where(F.col("toxic").isin(0, 1) & F.col("text").isNotNull())
-    total = labelled.count()
-    cut = int(min(1.0, rows / max(total, 1)) * 1_000_000)
-    train = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < cut).select(
+    train = labelled.where(F.col("toxic").isin(0, 1) & F.col("text").isNotNull()).select(
         "text", F.col("toxic").cast("int").alias("toxic"))
     sizes = {r["toxic"]: r["count"] for r in train.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
@@ -125,10 +125,11 @@ def fit_toxicity(labelled: DataFrame, rows: int = TRAIN_ROWS) -> ToxicityModel |
     if not entries:
         return None
     votes, given, counts = _vote_patterns(train, entries)
-    ballots = np.column_stack([np.where(votes == 1, YES, ABSTAIN), np.where(given, YES, NO)])
-    label_model = fit_label_model(ballots, counts, start=np.where(given, 0.95, 0.05))
+    ballots = np.where(votes == 1, YES, ABSTAIN)
+    known = np.where(given, 1, -1) * np.log(LABEL_RELIABILITY / (1 - LABEL_RELIABILITY))
+    label_model = fit_label_model(ballots, counts, start=sigmoid(known), known=known)
     return ToxicityModel(entries, tuple(float(x) for x in fit_linear(
-        votes.astype(float), sigmoid(label_model.log_odds(ballots)), counts, ridge=0.3)))
+        votes.astype(float), sigmoid(label_model.log_odds(ballots) + known), counts, ridge=0.3)))
 
 
 def _vote_patterns(train: DataFrame, entries: tuple[str, ...]) -> tuple[np.ndarray, ...]:
@@ -166,8 +167,15 @@ def toxicity_score(model: ToxicityModel | None, text: Column) -> Column:
     return score(text)
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """One ``doc_id, text, toxic`` for each labelled document; of repeated labels the highest."""
-    one = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg(
+def labelled_texts(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> DataFrame:
+    """``doc_id, text, toxic`` of about ``rows`` labelled documents, stored; all if fewer.
+
+    The sample is drawn from the labels alone, by hash of the id, so its size is bounded however
+    many there are, and it meets the texts by a broadcast. Of repeated labels the highest counts.
+    """
+    one = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(
         F.max("toxic").alias("toxic"))
-    return docs.select("doc_id", "text").join(one, "doc_id")
+    cut = int(min(1.0, rows / max(one.count(), 1)) * 1_000_000)
+    drawn = one.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < cut)
+    return stored(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"),
+                  "labelled-texts")
