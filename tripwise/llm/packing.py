@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +32,9 @@ SEQUENCE_TOKENS = 4096
 OPEN_SEQUENCES = 65_536
 TASK_TOKENS = 2 ** 28
 END_OF_TEXT = 1
-#: Texts whose ids are held at a time, and words whose ids a task remembers.
+#: Texts whose ids are held at a time, and words whose ids a worker remembers.
 ROWS = 256
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 400_000
 LONGEST_KNOWN = 64
 
 
@@ -76,6 +77,12 @@ def _packed(ids: list[int]) -> bytes:
     return np.array(ids, "<u4").tobytes()
 
 
+@lru_cache(maxsize=1)
+def _word_ids(tokenizer: str) -> WordIds:
+    """Words known to this worker, kept from one task to the next."""
+    return WordIds(Tokenizer.from_str(tokenizer))
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, text: str = "text",
                  most: int = SEQUENCE_TOKENS, end: int = END_OF_TEXT) -> DataFrame:
     """``docs`` without its text, one row for each piece of at most ``most`` tokens.
@@ -95,7 +102,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, text: str = "text",
     ending = _packed([end])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(Tokenizer.from_str(shared.value))
+        words = _word_ids(shared.value)
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS):
                 part = batch.slice(at, ROWS)
