@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -137,6 +138,8 @@ def test_license_search_bears_small_edits():
     ("Licensed under the MIT License", []), ("Licensed under CC BY-NC 4", ["cc-by-nc"]),
     ("Licensed under CC BY-SA 4", ["cc-by-sa"]), ("licensed under the bsd license", ["bsd"]),
     ("Licensed under the GNU Leser General Public License", ["lgpl"]),
+    ("Licensed under CC BY 4.0", []), ("Licensed under the ISC license", []),
+    ("Licensed under the MITRE license", []), ("Licenced under the BSD licence", ["bsd"]),
     ("Licensed under the Apache License leased under the MIT Licence", ["apache", "mit"])])
 def test_license_search_keeps_the_closest_license_at_a_place(text, labels):
     assert [x[0] for x in licenses.NoticeFinder().scan(text)[2]] == labels
@@ -249,6 +252,26 @@ def test_page_text_inside_a_wrapper(wrapper):
         assert html_text.main_text(f"<{wrapper}><p>{text}</p>{around}</{end}>") == text
 
 
+@pytest.mark.parametrize("page", [
+    "<article><div class='ad-free entry-content'><p>{}</p></div></article>",
+    "<article class='post'><div class='related-topic story-body'><p>{}</p></div></article>",
+    "<div class='post category-social-media'><p>{}</p></div>",
+    "<p>Site</p><div class='ad-free'><p>{}</p></div>",
+    "<article><p>{}</p></article><div class='comments-area'><p>A reader wrote {}</p></div>",
+    "<p>{}</p><!-- no end <p>Hidden</p>", "<p>{}</p><a href='no end"])
+def test_page_text_in_elements_with_doubtful_names(page):
+    text = "This is the story of a town that was on the river and of the people who lived in it. " * 3
+    assert html_text.main_text(page.replace("{}", text)) == text.strip()
+
+
+@pytest.mark.parametrize("part", ["<b>", "<b></i>", "<li>x</li>", "<a ", "<!-- ", "</"])
+def test_page_text_of_long_broken_pages(part):
+    page = "<div>" + "<b>" * 50_000 + part * 50_000
+    started = time.process_time()
+    assert set(html_text.main_text(page).split()) <= {"x"}
+    assert time.process_time() - started < 20
+
+
 def test_empty_tables(spark, scratch_dir):
     empty = spark.createDataFrame([], "doc_id long, text string, source string")
     empty.write.parquet(f"{scratch_dir}/documents.parquet")

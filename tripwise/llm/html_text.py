@@ -10,8 +10,13 @@ Forms and names such as ``has-sidebar`` can also stand around a whole article. T
 therefore kept apart by how many such wrappers they stand in, and the text is taken from the
 outermost depth that holds main content.
 
-Null and empty pages give the empty text. Pages are split over tasks by Spark; each is parsed
-on its own.
+A class such as ``comments`` always speaks against an element. One that only contains such a word,
+as ``ad-free`` does, gives way to a class that names the text, such as ``entry-content``, and to a
+page without any other text.
+
+Null and empty pages give the empty text. A comment or tag that never ends takes the rest of the
+page. Pages are split over tasks by Spark; each is parsed on its own, in time that grows with its
+length.
 """
 
 from __future__ import annotations
@@ -68,13 +73,15 @@ STOP_KNOWN = 0.03
 GOOD, BAD, OPEN = 1, 0, None
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _WORDS = re.compile(r"[^\W\d_]+")
+_TAG_START = re.compile("<[A-Za-z/!?]")
 
 
 def _kind(tag: str, attrs: list, in_main: bool) -> str | None:
     """What an element holds.
 
-    ``drop``: nothing of the text; ``apart``: nothing, unless an article stands in it; ``wrap``:
-    nothing, unless the page has no text outside; ``article`` or ``main``: the text.
+    ``drop``: nothing of the text; ``apart``: nothing, unless an article stands in it; ``doubt``:
+    the same, unless no other text is found; ``wrap``: nothing, unless the page has no text outside;
+    ``article``, ``main`` or ``named``: the text.
     """
     if tag in DROPPED_TAGS or (tag == "header" and not in_main):
         return "drop"
@@ -86,14 +93,21 @@ def _kind(tag: str, attrs: list, in_main: bool) -> str | None:
         return "article" if tag == "article" and role != "main" else "main"
     if tag in ("body", "html"):
         return None
-    names = {p.lower() for p in _NAME_PARTS.findall(
-        f"{found.get('class', '')} {found.get('id', '')}")}
+    classes = [{p.lower() for p in _NAME_PARTS.findall(c)}
+               for c in f"{found.get('class', '')} {found.get('id', '')}".split()]
+    names = set().union(*classes)
+    may_name = tag in ("div", "section", "td")
     if names & DROPPED_NAMES:
-        layout = tag in BLOCK_TAGS and not names & DROPPED_NAMES - LAYOUT_NAMES
-        return "wrap" if layout else "apart"
+        whole = any(len(c) == 1 and c & DROPPED_NAMES for c in classes)
+        if may_name and not whole and any(
+                c & MAIN_NAMES and not c & DROPPED_NAMES for c in classes):
+            return "named"
+        if tag in BLOCK_TAGS and not names & DROPPED_NAMES - LAYOUT_NAMES:
+            return "wrap"
+        return "apart" if whole else "doubt"
     if tag == "form":
         return "wrap"
-    return "named" if tag in ("div", "section", "td") and names & MAIN_NAMES else None
+    return "named" if may_name and names & MAIN_NAMES else None
 
 
 class _Place(NamedTuple):
@@ -101,6 +115,7 @@ class _Place(NamedTuple):
 
     dropped: bool = False
     apart: bool = False
+    doubt: bool = False
     in_main: bool = False
     depth: int = 0
     link: bool = False
@@ -109,13 +124,13 @@ class _Place(NamedTuple):
     def inside(self, tag: str, kind: str | None) -> _Place:
         if kind == "drop":
             return self._replace(dropped=True)
-        if kind in ("apart", "wrap"):
+        if kind in ("apart", "doubt", "wrap"):
             return self._replace(apart=self.apart or kind == "apart", in_main=False,
-                                 depth=self.depth + 1)
+                                 doubt=self.doubt or kind == "doubt", depth=self.depth + 1)
         if kind == "main":
-            return self._replace(apart=False, in_main=True, depth=0)
+            return self._replace(apart=False, doubt=False, in_main=True, depth=0)
         if kind == "article":
-            return self._replace(apart=False, in_main=True)
+            return self._replace(apart=False, doubt=False, in_main=True)
         if kind == "named":
             return self._replace(in_main=True)
         if tag == "a":
@@ -124,12 +139,19 @@ class _Place(NamedTuple):
 
 
 class _Blocks(HTMLParser):
-    """Collects (text, linked characters, is in main, is heading, depth) of every block to judge."""
+    """Collects (text, linked characters, is in main, is heading, depth) of every block to judge.
+
+    Blocks in elements of a doubtful name are collected apart from the others. Open elements are
+    counted by name, and open blocks listed, so that no tag searches all open elements.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, bool, bool, int]] = []
+        self.doubtful: list[tuple[str, int, bool, bool, int]] = []
         self.stack: list[tuple[str, _Place]] = []
+        self.open: Counter[str] = Counter()
+        self.open_blocks: list[str] = []
         self.place = _Place()
         self.parts: list[str] = []
         self.linked = 0
@@ -138,14 +160,18 @@ class _Blocks(HTMLParser):
         if self.parts:
             text = " ".join("".join(self.parts).split())
             if text:
-                self.blocks.append((text, self.linked, self.place.in_main, self.place.heading,
-                                    self.place.depth))
+                blocks = self.doubtful if self.place.doubt else self.blocks
+                blocks.append((text, self.linked, self.place.in_main, self.place.heading,
+                               self.place.depth))
             self.parts = []
         self.linked = 0
 
     def _close(self, tag: str):
         while self.stack:
             name, self.place = self.stack.pop()
+            self.open[name] -= 1
+            if name in BLOCK_TAGS:
+                self.open_blocks.pop()
             if name == tag:
                 return
 
@@ -155,30 +181,30 @@ class _Blocks(HTMLParser):
             return
         if tag in BLOCK_TAGS:
             self.flush()
-            for name in self._implied(tag):
-                self._close(name)
+            if implied := self._implied(tag):
+                self._close(implied)
         if tag not in VOID_TAGS:
             self.stack.append((tag, self.place))
+            self.open[tag] += 1
+            if tag in BLOCK_TAGS:
+                self.open_blocks.append(tag)
             self.place = self.place.inside(tag, _kind(tag, attrs, self.place.in_main))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
 
-    def _implied(self, tag: str) -> list[str]:
-        """Elements that this start tag ends: an open paragraph, or the item before it."""
+    def _implied(self, tag: str) -> str | None:
+        """The element that this start tag ends: an open paragraph, or the item before it."""
         if tag == "body":
-            return [name for name, _ in self.stack if name == "head"]
-        for name, _ in reversed(self.stack):
-            if name == "p" or (name == tag and tag in ("li", "dt", "dd", "tr", "td", "th")):
-                return [name]
-            if name in BLOCK_TAGS:
-                return []
-        return []
+            return "head" if self.open["head"] else None
+        last = self.open_blocks[-1] if self.open_blocks else None
+        ends = last == "p" or (last == tag and tag in ("li", "dt", "dd", "tr", "td", "th"))
+        return last if ends else None
 
     def handle_endtag(self, tag):
         if tag in BLOCK_TAGS:
             self.flush()
-        if any(name == tag for name, _ in self.stack):
+        if self.open[tag]:
             self._close(tag)
 
     def handle_data(self, data):
@@ -187,6 +213,12 @@ class _Blocks(HTMLParser):
             if self.place.link:
                 self.linked += len(data.strip())
 
+    def close(self):
+        if self.rawdata.startswith("<!--"):
+            self.rawdata = ""
+        super().close()
+        self.flush()
+
 
 def _stop_words(text: str) -> tuple[int, int]:
     """How many words are stop words, and how many there are."""
@@ -208,21 +240,30 @@ def _first_label(text: str, linked: int, in_main: bool, heading: bool, share: fl
 
 def main_text(html: str | None) -> str:
     """The main text of one page, its blocks joined by line feeds."""
+    html = html or ""
+    unended = _TAG_START.search(html, html.rfind(">") + 1)
     parser = _Blocks()
-    parser.feed(html or "")
+    parser.feed(html[:unended.start()] if unended else html)
     parser.close()
-    parser.flush()
-    blocks = parser.blocks
-    counts = [_stop_words(b[0]) for b in blocks]
-    known = sum(c[0] for c in counts) >= STOP_KNOWN * sum(c[1] for c in counts)
-    labels = [_first_label(*b[:4], stops / max(1, words) if known else STOP_LOW)
-              for b, (stops, words) in zip(blocks, counts)]
+    blocks, labels = _judged(parser.blocks)
+    if parser.doubtful and not any(label == GOOD or b[2] for label, b in zip(labels, blocks)):
+        doubtful = _judged(parser.doubtful)
+        if GOOD in doubtful[1]:
+            blocks, labels = doubtful
     depth = _text_depth(labels, blocks)
     labels = [label for label, b in zip(labels, blocks) if b[4] <= depth]
     blocks = [b for b in blocks if b[4] <= depth]
     return "\n".join(b[0] for b, keep in zip(blocks, _settle(labels, blocks)) if keep)
 
 
+def _judged(blocks: list) -> tuple[list, list]:
+    """``blocks`` and their labels of the first pass."""
+    counts = [_stop_words(b[0]) for b in blocks]
+    known = sum(c[0] for c in counts) >= STOP_KNOWN * sum(c[1] for c in counts)
+    return blocks, [_first_label(*b[:4], stops / max(1, words) if known else STOP_LOW)
+                    for b, (stops, words) in zip(blocks, counts)]
+
+
 def _text_depth(labels: list, blocks: list) -> int:
     """In how many wrappers the main text stands.
 
