@@ -3,8 +3,9 @@
 Exact notices are places where the words of a phrase stand next to each other. The fuzzy search
 looks for longer notices with up to ``k`` edits: a notice cut into ``k + 1`` parts keeps one part
 whole, so exact searches for the parts find every candidate place, and bounded-error matching
-around each candidate checks the edits and gives the span. Some notices differ by no more than
-``k`` edits, so of different licenses found at one place only the closest counts.
+around each candidate checks the edits and gives the span. The word that names the license bears
+no edits, since short names turn into each other by a few. Some notices still differ by no more
+than ``k`` edits, so of different licenses found at one place only the closest counts.
 
 Texts are lower-cased in A-Z and read as words of ASCII letters and digits and any other
 characters beyond ASCII; null and empty texts have no words and no notices.
@@ -39,6 +40,8 @@ NOTICES = {
     "permission is hereby granted free of charge": "mit",
     "redistribution and use in source and binary forms": "bsd",
 }
+#: Words that name a license and must stand in the text as they are.
+NAMES = frozenset("apache bsd gnu mit mozilla nc sa".split())
 EDITS = 3
 
 _TO_WORDS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122
@@ -54,13 +57,26 @@ def seeds_of(notice: str, edits: int) -> list[tuple[int, str]]:
     return [(a, notice[a:b]) for a, b in zip(cuts, cuts[1:])]
 
 
+def _bounded(notice: str, edits: int) -> regex.Pattern:
+    """The notice with up to ``edits`` edits before its name, and as many after it."""
+    parts, held = [], ""
+    for word in regex.split("( )", notice):
+        if word in NAMES:
+            parts += [held, word]
+            held = ""
+        else:
+            held += word
+    return regex.compile("(?b)" + "".join(
+        f"(?<![^ ]){p}(?![^ ])" if p in NAMES else f"(?:{regex.escape(p)}){{e<={edits}}}"
+        for p in [*parts, held] if p))
+
+
 class NoticeFinder:
     def __init__(self, phrases=None, notices=None, edits: int = EDITS):
         self.phrases = [(p.split(), label) for p, label in (phrases or PHRASES).items()]
         self.edits = edits
-        self.fuzzy = [(n, label, seeds_of(n, edits), regex.compile(
-            rf"(?b)(?:{regex.escape(n)}){{e<={edits}}}")) for n, label in
-            (NOTICES if notices is None else notices).items()]
+        self.fuzzy = [(n, label, seeds_of(n, edits), _bounded(n, edits)) for n, label in
+                      (NOTICES if notices is None else notices).items()]
 
     def scan(self, text: str | None) -> tuple:
         words = (text or "").encode("utf-8").translate(_TO_WORDS).split()
@@ -88,7 +104,8 @@ class NoticeFinder:
                 if low < done:
                     continue
                 high = low + len(notice) + 3 * self.edits
-                if m := pattern.search(joined, low, high):
+                m = pattern.search(joined, low, high)
+                if m and sum(m.fuzzy_counts) <= self.edits:
                     found.append((sum(m.fuzzy_counts), m.start(), m.end(), label, notice))
                     done = m.end() - self.edits
         places = {(label, joined.count(" ", 0, start + 1), joined.count(" ", 0, end - 1), edits)
