@@ -69,6 +69,29 @@ def test_redaction_replaces_spans(docs):
     assert "<email>" in text and "a.b@c.example" not in text and "4111 1111 1111 1111" not in text
 
 
+def test_personal_data_in_a_long_text(spark):
+    """A long list of made-up addresses and numbers."""
+    rng = random.Random(4)
+    kinds = ["10.0.{}.7", "555-010-{}", "+1 555 010 {}", "é😀4111 1111 1111 1111", "a{}@b.example",
+             "user{} [at] c.example"]
+    text = " x\n".join(rng.choice(kinds).format(rng.randrange(1000, 9999)) for _ in range(30_000))
+    docs = spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string")
+    started = time.monotonic()
+    found = {r["doc_id"]: r for r in personal_data.find_personal_data(docs).withColumn(
+        "redacted", personal_data.redacted()).collect()}
+    assert time.monotonic() - started < 60
+    spans = [tuple(s) for s in found[1]["spans"]]
+    base = ",".join(f"{kind}:{a}:{b}" for a, kind, b in spans if kind != "other")
+    assert plain.sha(base) == plain.personal_data(text)[4]
+    at, parts = 0, []
+    for start, kind, end in spans:
+        if start >= at:
+            parts += [text[at:start], f"<{kind}>"]
+        at = max(at, end)
+    assert found[1]["redacted"] == "".join(parts) + text[at:]
+    assert (found[2]["redacted"], found[3]["redacted"]) == (None, "")
+
+
 def test_near_duplicates_match_plain_version(docs):
     found = rows_of(near_duplicates.near_duplicate_groups(docs))
     assert found == plain.near_duplicates(list(texts_of(docs).items()))

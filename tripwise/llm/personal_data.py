@@ -8,11 +8,13 @@ the posterior accepts or drops each candidate. Everything runs as DataFrame func
 table of distinct vote patterns comes to the driver.
 
 Places count code points, ends are exclusive. Null and empty texts have no spans. The patterns use
-possessive repeats and start only where a run starts, so that very long runs take linear time.
+possessive repeats and start only where a run starts, and no step copies what earlier steps found,
+so that long texts full of numbers do not slow down.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -41,23 +43,49 @@ WIDE, WIDE_NUMBERS = (f"(?<![A-Za-z0-9])(?:{p})(?![A-Za-z0-9])" for p in (
     f"{_NUMBERS}|{_SPELLED}", _NUMBERS))
 _SPAN = "array<struct<start:int,end:int,match:string,before:string>>"
 CONTEXT = 24
+#: Values that running totals add up at a time, and characters in a piece of text.
+STEP = 128
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each whole number the result of combining it with all before it, from 0 on.
+
+    An array grows by copying, so the values are taken in short stretches, each of which starts
+    from the last result of the one before.
+    """
+
+    def last(a):
+        return F.element_at(a, -1)
+
+    def stretch(done, values, at):
+        return F.array_append(done, F.aggregate(
+            F.slice(values, at, STEP), F.array(last(last(done))),
+            lambda a, x: F.array_append(a, combine(last(a), x))))
+
+    stretches = _with(values, lambda v: F.aggregate(
+        F.sequence(F.lit(1), F.size(v), F.lit(STEP)), F.array(F.array(F.lit(0))),
+        lambda done, at: stretch(done, v, at)))
+    return F.flatten(F.transform(stretches, lambda a: F.slice(a, 2, STEP)))
 
 
 def _located(matches: Column, gaps: Column) -> Column:
     """The places of matches, from the texts between them."""
 
-    def step(a, i):
-        gap, match = F.get(gaps, i), F.get(matches, i)
-        start = a["at"] + F.length(gap)
-        end = start + F.length(match)
-        return F.struct(end.alias("at"), F.concat(a["spans"], F.array(F.struct(
-            start.alias("start"), end.alias("end"), match.alias("match"),
-            F.right(gap, F.lit(CONTEXT)).alias("before")))).alias("spans"))
+    def spans(gaps, ends):
+        return F.transform(matches, lambda match, i: F.struct(
+            (F.get(ends, i) - F.length(match)).alias("start"), F.get(ends, i).alias("end"),
+            match.alias("match"), F.right(F.get(gaps, i), F.lit(CONTEXT)).alias("before")))
+
+    def located(gaps):
+        lengths = F.transform(matches, lambda match, i: F.length(F.get(gaps, i)) + F.length(match))
+        return _with(_running(lengths, lambda a, x: a + x), lambda ends: spans(gaps, ends))
 
-    return F.when(F.size(matches) > 0, F.aggregate(
-        F.sequence(F.lit(0), F.size(matches) - 1),
-        F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans")),
-        step, lambda a: a["spans"])).otherwise(F.array().cast(_SPAN))
+    return F.when(F.size(matches) > 0, _with(gaps, located)).otherwise(F.array().cast(_SPAN))
 
 
 def _valid(kind: str, match: Column) -> Column:
@@ -91,6 +119,22 @@ def _matches(kind: str, pattern: str, t: Column) -> Column:
     return found
 
 
+def _apart(spans: Column, base: Column) -> Column:
+    """``spans`` that overlap none of ``base``, which is in order of the starts."""
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(30))])
+
+    def free(span, base, reach):
+        before = F.aggregate(steps, F.lit(0), lambda n, step: F.when(
+            F.get(base, n + step - 1)["start"] < span["end"], n + step).otherwise(n))
+        return F.coalesce(F.get(reach, before - 1) <= span["start"], F.lit(True))
+
+    def kept(base):
+        return _with(_running(F.transform(base, lambda b: b["end"]), F.greatest),
+                     lambda reach: F.filter(spans, lambda s: free(s, base, reach)))
+
+    return F.when((F.size(base) > 0) & (F.size(spans) > 0), _with(base, kept)).otherwise(spans)
+
+
 def find_candidates(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with ``_base`` (valid strict spans with ``kind``, in order) and ``_wide``."""
     t = text_of(text)
@@ -101,9 +145,7 @@ def find_candidates(docs: DataFrame, text: str = "text") -> DataFrame:
     out = out.select("*", *[_located(F.col(f"_m_{k}"), F.col(f"_g_{k}")).alias(f"_s_{k}")
                             for k in patterns])
     out = out.withColumn("_base", F.array_sort(F.concat(*[_checked(k) for k in KINDS])))
-    wide = F.filter("_s_wide", lambda s: ~F.exists("_base", lambda b: (
-        b["start"] < s["end"]) & (s["start"] < b["end"])))
-    return out.withColumn("_wide", wide).drop(*[f"_{x}_{k}" for k in patterns for x in "mgs"])
+    return out.withColumn("_wide", _apart(F.col("_s_wide"), F.col("_base"))).drop(*[f"_{x}_{k}" for k in patterns for x in "mgs"])
 
 
 def votes_on(span: Column) -> list[Column]:
@@ -174,15 +216,24 @@ def judge_candidates(candidates: DataFrame) -> DataFrame:
 
 def redacted(text: str = "text", spans: str = "spans") -> Column:
     """The text with every span replaced by its kind in angle brackets; overlaps once."""
-    t = text_of(text)
-    walked = F.aggregate(
-        spans, F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")),
-        lambda a, s: F.struct(
-            F.greatest(a["at"], s["end"]).alias("at"),
-            F.when(s["start"] >= a["at"], F.concat(a["parts"], F.array(
-                F.substring(t, a["at"] + 1, s["start"] - a["at"]),
-                F.concat(F.lit("<"), s["kind"], F.lit(">"))))).otherwise(a["parts"]).alias(
-                    "parts")))
-    rest = F.substring(t, walked["at"] + 1, F.length(t))
-    return F.when(F.size(spans) > 0, F.concat(F.array_join(walked["parts"], ""), rest)).otherwise(
-        F.col(text))
+    t, spans = text_of(text), F.col(spans)
+
+    def cut(pieces, start, end):
+        first = F.floor(start / STEP).cast("int")
+        held = F.slice(pieces, first + 1, F.ceil(end / STEP).cast("int") - first)
+        return F.substring(F.array_join(held, ""), start - first * STEP + 1, end - start)
+
+    def named(pieces, reach):
+        def one(span, i):
+            done = F.coalesce(F.get(reach, i - 1), F.lit(0))
+            return F.when(span["start"] >= done, F.concat(
+                F.when(span["start"] > done, cut(pieces, done, span["start"])).otherwise(""),
+                F.lit("<"), span["kind"], F.lit(">"))).otherwise("")
+
+        rest = F.substring(t, F.element_at(reach, -1) + 1, F.length(t))
+        return F.concat(F.array_join(F.transform(spans, one), ""), rest)
+
+    pieces = F.regexp_extract_all(t, F.lit(f"(?s).{{1,{STEP}}}+"), F.lit(0))
+    reach = _running(F.transform(spans, lambda s: s["end"]), F.greatest)
+    return F.when(F.size(spans) > 0, _with(pieces, lambda p: _with(
+        reach, lambda r: named(p, r)))).otherwise(F.col(text))
