@@ -7,7 +7,7 @@ vendor with three quarters) sends one partial row per partition, not its raw row
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwise.functions.stats import exact_percentile, rows_from_wide
@@ -92,12 +92,12 @@ def top_routes(silver: DataFrame, n: int = 20) -> DataFrame:
 def rate_code_distribution(silver: DataFrame) -> DataFrame:
     """Trip count and percentage share per rate code.
 
-    The share divides by the silver row count, computed once as a scalar subquery.
+    The trips are read once: the total adds up the counts of the few rate codes.
     """
-    total = silver.agg(F.count(F.lit(1)))
+    total = F.sum("trips").over(Window.partitionBy())
     return silver.groupBy("RatecodeID").agg(F.count(F.lit(1)).alias("trips")).select(
         "RatecodeID", "trips",
-        (F.col("trips") * F.lit(100.0) / total.scalar()).alias("share_pct"),
+        (F.col("trips") * F.lit(100.0) / total).alias("share_pct"),
     )
 
 
