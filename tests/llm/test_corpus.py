@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 import plain
 from tripwise.llm import (byte_pair, html_text, licenses, mixing, near_duplicates, personal_data,
                           queries, quality, repeated_text_removal, toxicity)
+from tripwise.llm.shingles import shingle_sets
 
 WORDS = "the of and river stone light under seven walks home é日本 it's 42 quick --".split()
 
@@ -103,6 +104,19 @@ def test_near_duplicate_blocks_give_the_same_groups(docs, monkeypatch):
     assert found == plain.near_duplicates(list(texts_of(docs).items()))
 
 
+def test_shingles_of_three_words_alone():
+    assert [len(s) for s in shingle_sets(["One two three"])] == [1]
+
+
+def test_long_regular_words_differ():
+    """Two made-up words, each with the other's letters exchanged in a regular pattern."""
+    word, exchange = "a", str.maketrans("ab", "ba")
+    for _ in range(12):
+        word += word.translate(exchange)
+    one, other = shingle_sets([word, word.translate(exchange)])
+    assert one.tolist() != other.tolist()
+
+
 @pytest.mark.parametrize("batches", [1, 5])
 def test_repeated_text_matches_plain_version(docs, batches):
     out = repeated_text_removal.remove_repeated(docs, batches=batches).select(
