@@ -11,8 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import plain
-from tripwise.llm import (byte_pair, html_text, licenses, mixing, near_duplicates, personal_data,
-                          queries, quality, repeated_text_removal, toxicity)
+from tripwise.llm import (byte_pair, html_text, licenses, metric_search, mixing, near_duplicates,
+                          personal_data, queries, quality, repeated_text_removal, toxicity)
 from tripwise.llm.shingles import shingle_sets
 
 WORDS = "the of and river stone light under seven walks home é日本 it's 42 quick --".split()
@@ -244,6 +244,14 @@ def test_vectors_of_a_table_that_holds_a_part_twice(spark, scratch_dir):
     assert {tuple(r) for r in found} == {(0, 10), (50, 10)}
 
 
+def test_query_vectors_are_not_broadcast(spark, capsys):
+    rows = [(i, [float(i), 1.0]) for i in range(60)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    metric_search.top_k(vectors, F.col("vec_id") % 50 == 0).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_page_text_leaves_out_what_is_around():
     page = """<html><head><title>T</title><style>p{}</style><body><nav><a href=x>Menu</a></nav>
     <div class="cookie-notice">We use cookies</div><article><header><h1>Head &amp; line</h1></header>
