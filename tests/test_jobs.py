@@ -17,7 +17,7 @@ from tripwise.operators.model import (
     regression_metrics,
     score_record,
 )
-from tripwise.plans import ingest, modelling, scoring
+from tripwise.plans import ingest, modelling, quality, scoring
 from tripwise.plans.inputs import silver, trips
 from tripwise.sources.prediction_log import PredictionLog
 from tripwise.sources.sinks import compact_parquet
@@ -72,6 +72,17 @@ def test_compaction_file_count_and_rows(spark, scratch_dir, files):
     assert _same_multiset(out, src)
 
 
+def test_duplicate_search_deals_out_the_rows_first(spark, scratch_dir, capsys):
+    """No task counts all the rows of a file."""
+    spark.createDataFrame([(1, None), (1, None), (2, "a")], "n long, t string").coalesce(
+        1).write.parquet(scratch_dir + "/rows")
+    found = quality.find_duplicate_rows(spark.read.parquet(scratch_dir + "/rows"), ["n", "t"])
+    assert [tuple(r) for r in found.collect()] == [(1, None, 2)]
+    found.explain()
+    below = capsys.readouterr().out.split("partial_count")[-1]
+    assert "REPARTITION_BY_COL" in below
+
+
 def test_split_is_repeatable_and_partition_free(spark):
     base = silver(spark, data_dir(MID))
     a = features.with_split(base)
