@@ -80,6 +80,11 @@ def test_ranges_hold_their_share_of_trips(spark):
     assert scored.groupby(MODEL_INPUTS)["upper_duration"].nunique().max() == 1
 
 
+def test_replay_reads_stored_predictions_not_requests(spark):
+    files = scoring.prediction_replay(spark, data_dir("sf0.001")).inputFiles()
+    assert files and not any("trip_requests" in f for f in files)
+
+
 def test_replay_covers_every_logged_request(spark):
     path = data_dir("sf0.001")
     scoring.saved_model(spark, path)
