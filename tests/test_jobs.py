@@ -13,6 +13,7 @@ from tripwise.operators import features, traffic
 from tripwise.operators.model import (
     ModelSettings,
     fit_model,
+    fit_partitions,
     predict,
     regression_metrics,
     score_record,
@@ -152,6 +153,11 @@ def test_small_model_learns_and_metrics_agree(spark):
         score_record(spark, model, {**record, "RatecodeID": 1.5})
 
 
+def test_training_partitions_do_not_grow_with_the_table():
+    assert [fit_partitions(rows, 12) for rows in (0, 3_000_000, 3_000_001, 90_000_000)] == [
+        12, 12, 24, 360]
+
+
 def test_training_scoring_and_log_laws(spark):
     path = data_dir(SMALL)
     trained = modelling.train_duration_model(spark, path).first()
