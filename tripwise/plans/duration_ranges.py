@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwise.operators import features
-from tripwise.operators.model import DEFAULT_SETTINGS, ModelSettings, duration_pipeline
+from tripwise.operators.model import (DEFAULT_SETTINGS, ModelSettings, fit_boosted,
+                                      fit_model)
 from tripwise.plans.inputs import silver
 from tripwise.plans.modelling import model_path
 from tripwise.schemas import DEFAULT_MODEL_VERSION, LABEL, MODEL_INPUTS
@@ -33,12 +34,16 @@ def fit_ranges(train: DataFrame, share: float = 0.8, settings: ModelSettings = R
     rows = train.select(*MODEL_INPUTS, LABEL)
     first, rest = features.train_test(rows, seed=44, test_fraction=0.5)
     second, third = features.train_test(rest, seed=45, test_fraction=0.5)
-    *encoders, trees = duration_pipeline(settings).getStages()
-    expected = _fit([*encoders, trees.copy().setPredictionCol("expected")], first)
+    expected = fit_model(first, settings, "expected")
     off = F.abs(F.col("expected") - F.col(LABEL)).alias("off")
-    spread = trees.copy().setPredictionCol("spread").setLabelCol("off")
-    measured = expected.transform(second).select("features", off)
-    both = [*expected.stages, _fit([spread], measured).stages[0]]
+    measured = expected.transform(second).select(*settings.numeric, *settings.categories, off)
+    measured = measured.persist()
+    try:
+        spread = fit_boosted(measured, PipelineModel(expected.stages[:-1]),
+                             replace(settings, label="off"), "spread")
+    finally:
+        measured.unpersist()
+    both = [*expected.stages, spread]
     unit = f"greatest(spread, {LEAST_SPREAD})"
     seen = PipelineModel(both).transform(third)
     low, high = seen.agg(F.percentile_approx(
@@ -50,15 +55,6 @@ def fit_ranges(train: DataFrame, share: float = 0.8, settings: ModelSettings = R
     return PipelineModel([*both, ends])
 
 
-def _fit(stages: list, rows: DataFrame) -> PipelineModel:
-    partitions = rows.sparkSession.sparkContext.defaultParallelism
-    kept = rows.repartition(partitions).persist()
-    try:
-        return Pipeline(stages=stages).fit(kept)
-    finally:
-        kept.unpersist()
-
-
 def duration_range_model(spark: SparkSession, data_dir: str, share: float = 0.8) -> DataFrame:
     """Fit and save the range model on the training rows; return the ranges of the test rows."""
     ensure_checkpoint_dir(spark)
