@@ -57,3 +57,16 @@ def test_each_message_is_stored_once_across_batches_and_restarts(spark, scratch_
     assert identities == sorted({(p, o) for p, o, text in first + second if text == GOOD})
     assert stored.where(F.isnan("tip_amount")).count() == len(identities)
     assert sorted(map(tuple, rejected.read().collect())) == [(0, 9, "cut {"), (2, 0, DAMAGED[1])]
+
+
+def test_seen_identities_are_kept_on_disk(spark, scratch_dir):
+    spark.createDataFrame([(0, 1, GOOD)], MESSAGE_SCHEMA).write.parquet(f"{scratch_dir}/feed")
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    start_message_ingest(
+        file_stream(spark, f"{scratch_dir}/feed"), bronze_messages(spark, f"{scratch_dir}/bronze"),
+        dead_letters(spark, f"{scratch_dir}/rejected"), f"{scratch_dir}/checkpoint"
+    ).awaitTermination()
+    with open(f"{scratch_dir}/checkpoint/offsets/0") as offsets:
+        assert "RocksDBStateStoreProvider" in offsets.read()
+    assert spark.conf.get(key) == before
